@@ -411,13 +411,10 @@ WHERE product_id IS NULL OR product_category_name IS NULL OR product_name_lenght
    OR product_length_cm IS NULL OR product_height_cm IS NULL OR product_width_cm IS NULL
 """
 
-SALES_ROWS_SQL = (
-    "WITH "
-    + SOURCE_ORDER_SQL
-    + """,
+SALES_CTES = """
 paid AS (SELECT order_id, sum(payment_value) AS paid FROM pay1 GROUP BY order_id),
 first_line AS (SELECT * FROM i1 QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY _ord) = 1),
-groups AS (
+line_groups AS (
   SELECT order_id, product_id,
          CASE WHEN product_id IS NOT NULL THEN coalesce(sum(price), 0) END AS price_total,
          CASE WHEN product_id IS NOT NULL THEN coalesce(sum(freight_value), 0) END AS freight_total,
@@ -425,7 +422,7 @@ groups AS (
          min(_ord) AS line_ord
   FROM i1 GROUP BY order_id, product_id),
 lines AS (
-  SELECT g.*, f.price, f.freight_value FROM groups g
+  SELECT g.*, f.price, f.freight_value FROM line_groups g
   JOIN first_line f ON f.order_id = g.order_id AND f.product_id IS NOT DISTINCT FROM g.product_id),
 sales_rows AS (
   SELECT o1.order_id, r.review_id, o1.customer_id, c1.customer_unique_id, l.product_id,
@@ -439,40 +436,26 @@ sales_rows AS (
   LEFT JOIN lines l ON l.order_id = o1.order_id
   LEFT JOIN r_raw r ON r.order_id = o1.order_id
   LEFT JOIN p1 ON p1.product_id = l.product_id),
-flagged AS (
+sales_flagged AS (
   SELECT *, (order_id IS NULL OR customer_id IS NULL OR customer_unique_id IS NULL OR product_id IS NULL
              OR price IS NULL OR freight_value IS NULL OR itens_per_order IS NULL OR price_total IS NULL
              OR freight_total IS NULL OR paid_value IS NULL OR review_id IS NULL OR review_score IS NULL
              OR product_category_name IS NULL) AS bad
-  FROM sales_rows)
+  FROM sales_rows),
+fato_sales AS (
+  SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST, k3 NULLS LAST) AS sales_id, order_id, review_id,
+         customer_id, customer_unique_id, product_id, price, freight_value, itens_per_order, price_total,
+         freight_total, paid_value, review_score
+  FROM sales_flagged WHERE NOT bad),
+sales_null AS (
+  SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST, k3 NULLS LAST) AS sales_null_id, order_id, review_id,
+         customer_id, customer_unique_id, product_id, price, freight_value, price_total, freight_total,
+         itens_per_order, paid_value, review_score, product_category_name
+  FROM sales_flagged WHERE bad)
 """
-)
-
-FATO_SALES_SQL = (
-    SALES_ROWS_SQL
-    + """
-SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST, k3 NULLS LAST) AS sales_id, order_id, review_id, customer_id,
-       customer_unique_id, product_id, price, freight_value, itens_per_order, price_total, freight_total,
-       paid_value, review_score
-FROM flagged WHERE NOT bad
-"""
-)
-
-SALES_NULL_SQL = (
-    SALES_ROWS_SQL
-    + """
-SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST, k3 NULLS LAST) AS sales_null_id, order_id, review_id,
-       customer_id, customer_unique_id, product_id, price, freight_value, price_total, freight_total,
-       itens_per_order, paid_value, review_score, product_category_name
-FROM flagged WHERE bad
-"""
-)
 
-PAYMENTS_ROWS_SQL = (
-    "WITH "
-    + SOURCE_ORDER_SQL
-    + """,
-groups AS (
+PAYMENTS_CTES = """
+pay_groups AS (
   SELECT order_id, payment_type,
          CASE WHEN payment_type IS NOT NULL THEN CAST(coalesce(sum(payment_value), 0) AS DECIMAL(10,2)) END
            AS value_type_payment,
@@ -485,35 +468,52 @@ payments_rows AS (
   SELECT g.order_id, o1.customer_id, c1.customer_unique_id, op.product_id, f.payment_installments,
          g.payment_type, g.value_type_payment, p1.product_category_name, g.payment_sequential_per_type,
          g.pay_ord AS k1, op.line_ord AS k2
-  FROM groups g
+  FROM pay_groups g
   JOIN first_pay f ON f.order_id = g.order_id AND f.payment_type IS NOT DISTINCT FROM g.payment_type
   LEFT JOIN o1 ON o1.order_id = g.order_id
   LEFT JOIN c1 ON c1.customer_id = o1.customer_id
   LEFT JOIN order_products op ON op.order_id = g.order_id
   LEFT JOIN p1 ON p1.product_id = op.product_id),
-flagged AS (
+payments_flagged AS (
   SELECT *, (order_id IS NULL OR customer_id IS NULL OR customer_unique_id IS NULL OR product_id IS NULL
              OR payment_type IS NULL OR value_type_payment IS NULL OR payment_installments IS NULL
              OR payment_sequential_per_type IS NULL OR product_category_name IS NULL) AS bad
-  FROM payments_rows)
+  FROM payments_rows),
+fato_payments AS (
+  SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST) AS payments_id, order_id, customer_unique_id, customer_id,
+         product_id, payment_type, value_type_payment, payment_installments, payment_sequential_per_type
+  FROM payments_flagged WHERE NOT bad),
+payments_null AS (
+  SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST) AS payments_null_id, order_id, customer_id,
+         customer_unique_id, product_id, payment_installments, payment_type, value_type_payment,
+         product_category_name, payment_sequential_per_type
+  FROM payments_flagged WHERE bad)
 """
-)
 
-FATO_PAYMENTS_SQL = (
-    PAYMENTS_ROWS_SQL
-    + """
-SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST) AS payments_id, order_id, customer_unique_id, customer_id,
-       product_id, payment_type, value_type_payment, payment_installments, payment_sequential_per_type
-FROM flagged WHERE NOT bad
+DIMENSION_CTES = """
+dim_products AS (
+  SELECT product_id, product_category_name FROM p1
+  WHERE product_id IS NOT NULL AND product_category_name IS NOT NULL),
+dim_orders AS (
+  SELECT customer_id, order_purchase_timestamp FROM (
+    SELECT customer_id,
+           CAST(CASE WHEN regexp_full_match(order_purchase_timestamp,
+                       '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS TIMESTAMP)
+             AS order_purchase_timestamp
+    FROM o1)
+  WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+dim_customers AS (
+  SELECT customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM c_raw
+  WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL AND customer_zip_code_prefix IS NOT NULL
+    AND customer_city IS NOT NULL AND customer_state IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY _ord) = 1)
 """
-)
 
-PAYMENTS_NULL_SQL = (
-    PAYMENTS_ROWS_SQL
-    + """
-SELECT row_number() OVER (ORDER BY k1, k2 NULLS LAST) AS payments_null_id, order_id, customer_id, customer_unique_id,
-       product_id, payment_installments, payment_type, value_type_payment, product_category_name,
-       payment_sequential_per_type
-FROM flagged WHERE bad
-"""
-)
+#: All eight warehouse tables (and the unsplit fact rows) as DuckDB CTEs.
+WAREHOUSE_SQL_PRELUDE = "WITH " + SOURCE_ORDER_SQL + "," + SALES_CTES + "," + PAYMENTS_CTES + "," + DIMENSION_CTES
+
+FATO_SALES_SQL = WAREHOUSE_SQL_PRELUDE + "SELECT * FROM fato_sales"
+SALES_NULL_SQL = WAREHOUSE_SQL_PRELUDE + "SELECT * FROM sales_null"
+FATO_PAYMENTS_SQL = WAREHOUSE_SQL_PRELUDE + "SELECT * FROM fato_payments"
+PAYMENTS_NULL_SQL = WAREHOUSE_SQL_PRELUDE + "SELECT * FROM payments_null"
