@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.operators.keys import hex_key
 from mercato.plans import model
+from mercato.plans.model import WAREHOUSE_SQL_PRELUDE
 from mercato.sources.tables import ORD, Sources
 
 
@@ -141,3 +142,89 @@ def to_text_compat(fato_sales: DataFrame) -> DataFrame:
 
 def fato_sales_text_compat(src: Sources) -> DataFrame:
     return to_text_compat(model.fato_sales(src))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+DIM_CALENDAR_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+h AS (SELECT DISTINCT date_trunc('hour', order_purchase_timestamp) AS h FROM dim_orders)
+SELECT CAST(strftime(h, '%Y%m%d%H') AS BIGINT) AS id_calendar, CAST(h AS DATE) AS date,
+       CAST(month(h) AS INTEGER) AS month, CAST(year(h) AS INTEGER) AS year, CAST(hour(h) AS INTEGER) AS time_hour
+FROM h
+"""
+)
+
+DIM_PAYMENTS_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT order_id, payment_type, CAST(sum(payment_value) AS DECIMAL(20,2)) AS value_type_payment,
+       CAST(count(*) AS BIGINT) AS payment_count
+FROM pay1 WHERE payment_type IS NOT NULL GROUP BY order_id, payment_type
+"""
+)
+
+DIM_REVIEW_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT review_id, review_score FROM r_raw QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY _ord) = 1
+"""
+)
+
+DIM_CUSTOMER_BRIDGE_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM c_raw
+QUALIFY row_number() OVER (PARTITION BY customer_id, customer_unique_id ORDER BY _ord) = 1
+"""
+)
+
+ORDER_ITEM_QUANTITIES_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT order_id, product_id, CAST(count(*) AS INTEGER) AS itens_per_order FROM i1
+WHERE product_id IS NOT NULL GROUP BY order_id, product_id
+"""
+)
+
+ORDER_TOTALS_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+t AS (SELECT order_id, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS price,
+             CAST(coalesce(sum(freight_value), 0) AS DECIMAL(20,2)) AS freight_value FROM i1 GROUP BY order_id)
+SELECT order_id, price, freight_value, CAST(price + freight_value AS DECIMAL(21,2)) AS paid_value FROM t
+"""
+)
+
+FATO_ORDERS_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+inst AS (SELECT order_id, max(payment_installments) AS payment_installments FROM order_payments GROUP BY order_id)
+SELECT f.order_id, f.customer_unique_id, f.review_id, f.product_id, f.price_total, f.freight_total, f.paid_value,
+       inst.payment_installments
+FROM fato_sales f LEFT JOIN inst ON inst.order_id = f.order_id
+"""
+)
+
+FATO_ITENS_ORDERS_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+means AS (SELECT product_id, avg(review_score) AS product_mean_score FROM fato_sales GROUP BY product_id),
+pairs AS (SELECT order_id, product_id, max(price) AS price, max(freight_value) AS freight_value,
+                 max(itens_per_order) AS itens_per_order, max(price_total) AS price_total,
+                 max(freight_total) AS freight_total FROM fato_sales GROUP BY order_id, product_id)
+SELECT p.*, m.product_mean_score FROM pairs p LEFT JOIN means m ON m.product_id = p.product_id
+"""
+)
+
+FATO_SALES_TEXT_COMPAT_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT CAST(sales_id AS VARCHAR) AS sales_id, order_id, review_id, customer_id, customer_unique_id, product_id,
+       price, freight_value, itens_per_order, price_total, freight_total, paid_value,
+       CAST(review_score AS VARCHAR) AS review_score
+FROM fato_sales
+"""
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first, keep_last
 from mercato.plans import model
+from mercato.plans.model import WAREHOUSE_SQL_PRELUDE
 from mercato.sources.tables import ORD, Sources
 
 SUM_TYPE = "decimal(20,2)"
@@ -259,3 +260,115 @@ def customer_rfm_segments(src: Sources, k: int = 4, seed: int = 7) -> DataFrame:
         "m_score",
         F.col("segment").cast("int").alias("segment"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+_PARSED = """CAST(CASE WHEN regexp_full_match(order_purchase_timestamp,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS TIMESTAMP)"""
+
+INSTALLMENTS_DISTRIBUTION_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS payments,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(payment_value) AS DECIMAL(20,2)) AS paid_value
+FROM pay1 GROUP BY payment_type, payment_installments
+"""
+)
+
+PAYMENT_TYPE_MIX_BY_MONTH_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + f""",
+t AS (SELECT order_id, {_PARSED} AS ts FROM o1),
+m AS (SELECT CAST(date_trunc('month', t.ts) AS DATE) AS purchase_month, p.payment_type,
+             CAST(sum(p.payment_value) AS DECIMAL(20,2)) AS paid_value
+      FROM pay1 p JOIN t ON t.order_id = p.order_id WHERE t.ts IS NOT NULL GROUP BY 1, 2)
+SELECT purchase_month, payment_type, paid_value,
+       CASE WHEN sum(paid_value) OVER (PARTITION BY purchase_month) <> 0
+            THEN CAST(paid_value AS DOUBLE) / CAST(sum(paid_value) OVER (PARTITION BY purchase_month) AS DOUBLE)
+       END AS share
+FROM m
+"""
+)
+
+_ORDERS_OF_PEOPLE = f""",
+op AS (SELECT o1.order_id, c1.customer_unique_id, {_PARSED} AS ts FROM o1 JOIN c1 ON c1.customer_id = o1.customer_id)"""
+
+REPEAT_CUSTOMERS_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + _ORDERS_OF_PEOPLE
+    + """
+SELECT customer_unique_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, min(ts) AS first_purchase,
+       max(ts) AS last_purchase
+FROM op GROUP BY customer_unique_id HAVING count(DISTINCT order_id) >= 2
+"""
+)
+
+CUSTOMER_COHORT_RETENTION_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + _ORDERS_OF_PEOPLE
+    + """,
+act AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', ts) AS DATE) AS m FROM op
+        WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL),
+coh AS (SELECT customer_unique_id, min(m) AS cohort_month FROM act GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1),
+cnt AS (SELECT coh.cohort_month, CAST(date_diff('month', coh.cohort_month, act.m) AS INTEGER) AS month_offset,
+               count(*) AS persons
+        FROM act JOIN coh USING (customer_unique_id) GROUP BY 1, 2)
+SELECT cnt.cohort_month, month_offset, CAST(persons AS BIGINT) AS persons, CAST(cohort_size AS BIGINT) AS cohort_size,
+       persons / cohort_size AS retention
+FROM cnt JOIN sizes USING (cohort_month)
+"""
+)
+
+BASKET_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, CAST(count(*) AS BIGINT) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+REVIEW_SCORE_BY_DELIVERY_DELAY_SQL = """
+WITH o_raw AS (SELECT *, row_number() OVER () AS _ord FROM shop_orders),
+cur AS (SELECT * FROM o_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1),
+d AS (SELECT order_id, CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                     CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS delay_days
+      FROM cur WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+SELECT delay_days, CAST(count(*) AS BIGINT) AS reviews, avg(review_score) AS avg_score,
+       avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM order_reviews r JOIN d ON d.order_id = r.order_id WHERE r.review_score IS NOT NULL GROUP BY delay_days
+"""
+
+DELIVERY_TIME_BY_STATE_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + f""",
+cur AS (SELECT * FROM o_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1),
+dl AS (SELECT cur.order_id, c1.customer_state, {_PARSED} AS ts, order_delivered_customer_date AS dd,
+              order_estimated_delivery_date AS ed
+       FROM cur LEFT JOIN c1 ON c1.customer_id = cur.customer_id)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS delivered_orders,
+       avg(date_diff('second', ts, dd) / 86400.0) AS avg_delivery_days,
+       avg(CASE WHEN CAST(dd AS DATE) > CAST(ed AS DATE) THEN 1.0 ELSE 0.0 END) AS late_share
+FROM dl WHERE dd IS NOT NULL AND ts IS NOT NULL GROUP BY customer_state
+"""
+)
+
+REVIEW_ANSWER_TIME_BY_MONTH_SQL = """
+WITH r_raw AS (SELECT *, row_number() OVER () AS _ord FROM order_reviews),
+r1 AS (SELECT * FROM r_raw QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY _ord) = 1)
+SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS creation_month, CAST(count(*) AS BIGINT) AS reviews,
+       avg(date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0) AS avg_answer_hours,
+       avg(CASE WHEN regexp_matches(review_comment_message, '[^\\s]') THEN 1.0 ELSE 0.0 END) AS commented_share
+FROM r1 GROUP BY 1
+"""
+
+MOVED_CUSTOMERS_SQL = """
+WITH a AS (SELECT customer_unique_id, count(*) AS addresses FROM
+           (SELECT DISTINCT customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM customers)
+           GROUP BY 1),
+r AS (SELECT customer_unique_id, count(DISTINCT customer_id) AS records FROM customers GROUP BY 1)
+SELECT a.customer_unique_id, CAST(r.records AS BIGINT) AS records, CAST(a.addresses AS BIGINT) AS addresses
+FROM a JOIN r ON r.customer_unique_id IS NOT DISTINCT FROM a.customer_unique_id WHERE a.addresses >= 2
+"""

@@ -507,7 +507,14 @@ dim_customers AS (
   SELECT customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM c_raw
   WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL AND customer_zip_code_prefix IS NOT NULL
     AND customer_city IS NOT NULL AND customer_state IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY _ord) = 1)
+  QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY _ord) = 1),
+products_null AS (
+  SELECT row_number() OVER (ORDER BY _ord) AS products_null_id, product_id,
+         coalesce(product_category_name, 'Desconhecido') AS product_category_name
+  FROM p_raw
+  WHERE product_id IS NULL OR product_category_name IS NULL OR product_name_lenght IS NULL
+     OR product_description_lenght IS NULL OR product_photos_qty IS NULL OR product_weight_g IS NULL
+     OR product_length_cm IS NULL OR product_height_cm IS NULL OR product_width_cm IS NULL)
 """
 
 #: All eight warehouse tables (and the unsplit fact rows) as DuckDB CTEs.

@@ -126,3 +126,81 @@ def late_order_arrivals(src: Sources, allowance_hours: float = 24.0) -> DataFram
         .filter(F.col("lateness_hours") > allowance_hours)
         .select("order_id", "purchase_time", "max_seen", "lateness_hours")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+_ORDERS_IN_ORDER = "WITH o_raw AS (SELECT *, row_number() OVER () AS _ord FROM shop_orders)"
+
+_PARSED_SQL = """CAST(CASE WHEN regexp_full_match(order_purchase_timestamp,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS TIMESTAMP)"""
+
+ORDERS_UPSERT_LATEST_SQL = (
+    _ORDERS_IN_ORDER
+    + """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+FROM o_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1
+"""
+)
+
+PARSE_PURCHASE_TIME_SQL = f"""
+SELECT order_id, customer_id, order_status, {_PARSED_SQL} AS purchase_time,
+       order_purchase_timestamp IS NOT NULL AND {_PARSED_SQL} IS NULL AS bad
+FROM shop_orders
+"""
+
+PRODUCTS_WITHOUT_CATEGORY_SQL = "SELECT * FROM products WHERE product_category_name IS NULL"
+
+ORDERS_BY_STATUS_SQL = """
+SELECT order_id, customer_id, order_status FROM shop_orders
+WHERE order_status IN ('canceled', 'shipped', 'unavailable', 'invoiced')
+"""
+
+OPEN_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status FROM shop_orders
+WHERE order_status IS NULL OR order_status NOT IN ('canceled', 'shipped', 'unavailable', 'invoiced')
+"""
+
+ORDER_LOOKUP_SQL = """
+WITH i_raw AS (SELECT *, row_number() OVER () AS _ord FROM order_items),
+target AS (SELECT order_id FROM i_raw ORDER BY _ord LIMIT 1)
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value
+FROM order_items WHERE order_id = (SELECT order_id FROM target)
+"""
+
+REVIEWED_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status FROM shop_orders o
+WHERE EXISTS (SELECT 1 FROM order_reviews r WHERE r.order_id = o.order_id)
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = (
+    _ORDERS_IN_ORDER
+    + """,
+cur AS (SELECT * FROM o_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1)
+SELECT order_id, order_status FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = c.order_id)
+"""
+)
+
+ORDER_STATUS_COUNTS_SQL = (
+    _ORDERS_IN_ORDER
+    + """,
+cur AS (SELECT * FROM o_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord DESC) = 1)
+SELECT order_status, CAST(count(*) AS BIGINT) AS orders FROM cur GROUP BY order_status
+"""
+)
+
+LATE_ORDER_ARRIVALS_SQL = (
+    _ORDERS_IN_ORDER
+    + f""",
+parsed AS (SELECT order_id, {_PARSED_SQL} AS purchase_time, _ord FROM o_raw),
+seen AS (SELECT order_id, purchase_time,
+                max(purchase_time) OVER (ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+         FROM parsed WHERE purchase_time IS NOT NULL)
+SELECT order_id, purchase_time, max_seen, date_diff('second', purchase_time, max_seen) / 3600.0 AS lateness_hours
+FROM seen WHERE date_diff('second', purchase_time, max_seen) > 24 * 3600
+"""
+)

@@ -19,6 +19,7 @@ from mercato.operators.checks import (
 )
 from mercato.operators.dedup import distinct_rows, rows_with_repeated_key
 from mercato.plans import model
+from mercato.plans.model import WAREHOUSE_SQL_PRELUDE
 from mercato.schemas import CITY_WIDTH, ID_WIDTH, LOAD_ORDER, SOURCE_NAMES, STATE_WIDTH, WAREHOUSE
 from mercato.sources.tables import ORD, Sources
 
@@ -247,3 +248,149 @@ def quarantine_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         )
         frames.append(stacked.select(F.lit(name).alias("table_name"), "_s.column_name", "_s.null_rows"))
     return _union(frames)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+CHECK_PRIMARY_KEY_REVIEWS_SQL = """
+SELECT review_id, CAST(count(*) AS BIGINT) AS rows FROM order_reviews
+GROUP BY review_id HAVING review_id IS NULL OR count(*) > 1
+"""
+
+FIND_DUPLICATE_REVIEW_IDS_SQL = """
+SELECT review_id, order_id, review_score, review_creation_date FROM order_reviews
+QUALIFY count(*) OVER (PARTITION BY review_id) > 1
+"""
+
+CHECK_FOREIGN_KEY_ITEMS_PRODUCTS_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id FROM order_items i
+WHERE i.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+"""
+
+CHECK_COLUMN_DOMAIN_CUSTOMERS_SQL = """
+SELECT customer_id, 'customer_id' AS column_name, customer_id AS value FROM customers WHERE length(customer_id) > 33
+UNION ALL
+SELECT customer_id, 'customer_unique_id', customer_unique_id FROM customers WHERE length(customer_unique_id) > 33
+UNION ALL
+SELECT customer_id, 'customer_zip_code_prefix', CAST(customer_zip_code_prefix AS VARCHAR) FROM customers
+WHERE customer_zip_code_prefix < 0 OR customer_zip_code_prefix > 99999
+UNION ALL
+SELECT customer_id, 'customer_city', customer_city FROM customers WHERE length(customer_city) > 50
+UNION ALL
+SELECT customer_id, 'customer_state', customer_state FROM customers WHERE length(customer_state) > 5
+"""
+
+CHECK_DIM_ORDERS_KEY_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS rows FROM dim_orders GROUP BY customer_id HAVING count(*) > 1
+"""
+)
+
+PURCHASE_TIME_UNPARSEABLE_SQL = """
+SELECT order_id, order_purchase_timestamp FROM shop_orders
+WHERE order_purchase_timestamp IS NOT NULL AND NOT coalesce(
+  regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+"""
+
+
+def _profile_sql(table: str, first: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT {first}) AS BIGINT) AS distinct_ids,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS repeated_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {first} FROM {table})) AS BIGINT) AS repeated_ids
+FROM {table}"""
+
+
+SOURCE_DUPLICATE_ROWS_SQL = "\nUNION ALL".join(
+    _profile_sql(t, f)
+    for t, f in (
+        ("customers", "customer_id"),
+        ("shop_orders", "order_id"),
+        ("order_items", "order_id"),
+        ("order_payments", "order_id"),
+        ("order_reviews", "review_id"),
+        ("products", "product_id"),
+    )
+)
+
+
+def _orphan_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return f"""
+SELECT '{child}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT c.{column}) AS BIGINT) AS orphan_values
+FROM {child} c WHERE c.{column} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})"""
+
+
+ORPHAN_SOURCE_ROWS_SQL = "\nUNION ALL".join(_orphan_sql(*check) for check in ORPHAN_CHECKS)
+
+PAID_VS_BILLED_MISMATCH_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+billed AS (SELECT order_id, CAST(coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS DECIMAL(21,2)) AS billed
+           FROM i1 GROUP BY order_id),
+paid_t AS (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(20,2)) AS paid FROM pay1 GROUP BY order_id)
+SELECT b.order_id, b.billed, p.paid, CAST(p.paid - b.billed AS DECIMAL(22,2)) AS difference
+FROM billed b JOIN paid_t p ON p.order_id = b.order_id WHERE p.paid <> b.billed
+"""
+)
+
+_FK_SQL = """
+SELECT '{fact}' AS table_name, CAST({row_id} AS BIGINT) AS row_id, '{column}' AS column_name,
+       CAST(f.{column} AS VARCHAR) AS value
+FROM {fact} f WHERE f.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{column} = f.{column})"""
+
+CHECK_FACT_FOREIGN_KEYS_SQL = WAREHOUSE_SQL_PRELUDE + "\nUNION ALL".join(
+    _FK_SQL.format(fact=fact, row_id=_FACT_ROW_ID[fact], column=column, dim=dim)
+    for fact in ("fato_payments", "fato_sales")
+    for column, dim, _ in FACT_FOREIGN_KEYS
+)
+
+_PK_COUNT_SQL = """
+SELECT '{table}' AS table_name, 'pk' AS check_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM
+  (SELECT count(*) AS n FROM {table} GROUP BY {keys} HAVING count(*) > 1 OR {null_test})"""
+
+_FK_COUNT_SQL = """
+SELECT '{fact}' AS table_name, '{check}' AS check_name, CAST(count(*) AS BIGINT) AS violations
+FROM {fact} f WHERE f.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{column} = f.{column})"""
+
+WAREHOUSE_VALIDATION_GATE_SQL = WAREHOUSE_SQL_PRELUDE + "\nUNION ALL".join(
+    [
+        _PK_COUNT_SQL.format(
+            table=name,
+            keys=", ".join(WAREHOUSE[name].primary_key),
+            null_test=" OR ".join(f"{k} IS NULL" for k in WAREHOUSE[name].primary_key),
+        )
+        for name in LOAD_ORDER
+    ]
+    + [
+        _FK_COUNT_SQL.format(fact=fact, check=check, column=column, dim=dim)
+        for fact in ("fato_payments", "fato_sales")
+        for column, dim, check in FACT_FOREIGN_KEYS
+    ]
+)
+
+_NULL_PROFILE_COLUMNS = {
+    "products_null": ("product_id", "product_category_name"),
+    "sales_null": (
+        "order_id", "review_id", "customer_id", "customer_unique_id", "product_id", "price", "freight_value",
+        "price_total", "freight_total", "itens_per_order", "paid_value", "review_score", "product_category_name",
+    ),
+    "payments_null": (
+        "order_id", "customer_id", "customer_unique_id", "product_id", "payment_installments", "payment_type",
+        "value_type_payment", "product_category_name", "payment_sequential_per_type",
+    ),
+}
+
+QUARANTINE_NULL_PROFILE_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + "\nUNION ALL".join(
+        f"\nSELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
+        f"AS null_rows FROM {t}"
+        for t, cols in _NULL_PROFILE_COLUMNS.items()
+        for c in cols
+    )
+)
