@@ -7,12 +7,16 @@ under the session's checkpoint folder, and return what they read back).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, extensions, insights, model, orders, quality
+from mercato.plans import analytics, extensions, insights, load, model, orders, quality
 from mercato.plans.warehouse import Warehouse
+from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
+from mercato.sources.catalog import WarehouseTarget, create_tables, describe_tables, finished_tables
 from mercato.sources.tables import load_sources
 
 
@@ -315,3 +319,50 @@ def moved_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_rfm_segments(spark: SparkSession, base: str) -> DataFrame:
     return insights.customer_rfm_segments(_src(spark, base))
+
+
+# --- warehouse loads -------------------------------------------------------------
+
+
+def _fresh_target(spark: SparkSession, name: str) -> WarehouseTarget:
+    """A new warehouse folder under the checkpoint folder and its own catalog namespace."""
+    return WarehouseTarget(scratch_path(spark, name), database=f"mercato_{uuid.uuid4().hex[:12]}")
+
+
+def warehouse_create_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Create the namespace and the eight empty tables; list their declared columns."""
+    target = _fresh_target(spark, "warehouse")
+    create_tables(spark, target)
+    return describe_tables(spark, target)
+
+
+def warehouse_build_load(spark: SparkSession, base: str) -> DataFrame:
+    """The whole job: read, build, check and load the eight tables; row counts read back."""
+    return load.load_warehouse(spark, _src(spark, base), _fresh_target(spark, "warehouse"))
+
+
+def warehouse_append_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Load, then append the same sources again: every key is refused and nothing doubles."""
+    target = _fresh_target(spark, "warehouse")
+    src = _src(spark, base)
+    load.load_warehouse(spark, src, target)
+    return load.append_warehouse(spark, src, target)
+
+
+def warehouse_resume_after_stop(spark: SparkSession, base: str, stop_after: int = 4) -> DataFrame:
+    """Stop a load after ``stop_after`` tables, restart the same run, and report what was kept.
+
+    ``kept`` marks tables written by the first attempt and reused by the
+    restart; ``row_count`` is read back from the committed tables.
+    """
+    target = _fresh_target(spark, "warehouse")
+    src = _src(spark, base)
+    run_id = uuid.uuid4().hex
+    try:
+        load.load_warehouse(spark, src, target, run_id=run_id, stop_after=stop_after)
+    except load.LoadInterrupted:
+        pass
+    kept = set(finished_tables(spark, target, run_id, "staged"))
+    counts = load.load_warehouse(spark, src, target, run_id=run_id)
+    flags = spark.createDataFrame([(n, n in kept) for n in LOAD_ORDER], "table_name string, kept boolean")
+    return counts.join(flags, "table_name")
