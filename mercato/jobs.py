@@ -18,6 +18,8 @@ from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
 from mercato.sources.catalog import WarehouseTarget, create_tables, describe_tables, finished_tables
 from mercato.sources.tables import load_sources
+from mercato.streaming import sales_fact as sales_stream
+from mercato.streaming import streams
 
 
 def _src(spark: SparkSession, base: str):
@@ -366,3 +368,48 @@ def warehouse_resume_after_stop(spark: SparkSession, base: str, stop_after: int
     counts = load.load_warehouse(spark, src, target, run_id=run_id)
     flags = spark.createDataFrame([(n, n in kept) for n in LOAD_ORDER], "table_name string, kept boolean")
     return counts.join(flags, "table_name")
+
+
+# --- streams ---------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, base: str, name: str, writer, table) -> DataFrame:
+    """Run a stream over every file available, restart it from its checkpoint, return its table.
+
+    The restart finds no new input, so the result shows that resuming from
+    saved progress neither loses nor repeats rows.
+    """
+    out = scratch_path(spark, name)
+    streams.run(writer(spark, base, out), out)
+    streams.run(writer(spark, base, out), out)
+    return table(spark, out)
+
+
+def stream_payments_by_order_type(spark: SparkSession, base: str) -> DataFrame:
+    return _run_stream(
+        spark, base, "payments_stream", streams.payments_by_order_type_writer, streams.payments_by_order_type_table
+    )
+
+
+def stream_hourly_orders(spark: SparkSession, base: str) -> DataFrame:
+    return _run_stream(spark, base, "hourly_orders_stream", streams.hourly_orders_writer, streams.hourly_orders_table)
+
+
+def stream_order_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return _run_stream(
+        spark, base, "order_quarantine_stream", streams.order_quarantine_writer, streams.order_quarantine_table
+    )
+
+
+def stream_daily_review_score(spark: SparkSession, base: str) -> DataFrame:
+    return _run_stream(
+        spark, base, "review_score_stream", streams.daily_review_score_writer, streams.daily_review_score_table
+    )
+
+
+def stream_sales_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Maintain the sales fact from the four order streams; restart once; return the current fact."""
+    out = scratch_path(spark, "sales_fact_stream")
+    sales_stream.run(sales_stream.sales_fact_writer(spark, base, base, out), out)
+    sales_stream.run(sales_stream.sales_fact_writer(spark, base, base, out), out)
+    return sales_stream.fact_table(spark, out)
