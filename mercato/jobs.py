@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, extensions, insights, load, model, orders, quality
+from mercato.plans import analytics, approx, extensions, insights, load, model, models, orders, quality
 from mercato.plans.warehouse import Warehouse
 from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
@@ -413,3 +413,30 @@ def stream_sales_fact(spark: SparkSession, base: str) -> DataFrame:
     sales_stream.run(sales_stream.sales_fact_writer(spark, base, base, out), out)
     sales_stream.run(sales_stream.sales_fact_writer(spark, base, base, out), out)
     return sales_stream.fact_table(spark, out)
+
+
+# --- approximate answers, samples and models ---------------------------------------
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_state(_src(spark, base))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_line_revenue_quantiles(_wh(spark, base))
+
+
+def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_products(_src(spark, base))
+
+
+def sample_orders_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return approx.sample_orders_by_state(_src(spark, base))
+
+
+def review_score_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.review_score_model(_src(spark, base))
+
+
+def repurchase_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.repurchase_propensity_model(_src(spark, base))

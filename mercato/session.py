@@ -32,7 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-    builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.driver.memory", "8g").config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
