@@ -17,6 +17,7 @@ from mercato.plans.warehouse import Warehouse
 from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
 from mercato.sources.catalog import WarehouseTarget, create_tables, describe_tables, finished_tables
+from mercato.sources.jdbc import JdbcTarget, publish_warehouse
 from mercato.sources.tables import load_sources
 from mercato.streaming import sales_fact as sales_stream
 from mercato.streaming import streams
@@ -351,6 +352,24 @@ def warehouse_append_rerun(spark: SparkSession, base: str) -> DataFrame:
     return load.append_warehouse(spark, src, target)
 
 
+def warehouse_publish_jdbc(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+    """Load the warehouse, then publish its eight tables over JDBC with types and keys.
+
+    Without a ``url`` the target is an embedded Derby database in a fresh
+    folder under the checkpoint folder (in-process, no server).
+    """
+    target = _fresh_target(spark, "warehouse")
+    load.load_warehouse(spark, _src(spark, base), target)
+    tables = {name: spark.table(target.table(name)) for name in LOAD_ORDER}
+    if url is None:
+        folder = scratch_path(spark, "derby")
+        if folder.startswith("file:"):
+            folder = "/" + folder[len("file:") :].lstrip("/")
+        url = f"jdbc:derby:{folder};create=true"
+    jdbc = JdbcTarget(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    return publish_warehouse(jdbc, tables)
+
+
 def warehouse_resume_after_stop(spark: SparkSession, base: str, stop_after: int = 4) -> DataFrame:
     """Stop a load after ``stop_after`` tables, restart the same run, and report what was kept.
 
