@@ -16,8 +16,10 @@ half-written attempt is replaced, never appended to.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,13 @@ from mercato.operators.keys import dense_ids
 from mercato.plans import model
 from mercato.plans.quality import validation_gate
 from mercato.schemas import LOAD_ORDER, WAREHOUSE
-from mercato.session import ensure_checkpoint_dir
 from mercato.sources.catalog import (
     WarehouseTarget,
     commit_version,
     create_tables,
     finished_tables,
     log_event,
+    log_events,
     write_version,
 )
 from mercato.sources.tables import Sources
@@ -53,18 +55,17 @@ class LoadInterrupted(RuntimeError):
 
 def table_builders(spark: SparkSession, src: Sources, needed: set[str]) -> dict[str, Callable[[], DataFrame]]:
     """Lazy builders of the eight tables; shared fact rows are checkpointed only if needed."""
-    ensure_checkpoint_dir(spark)
     c = model.conform(src)
     cache: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def sales() -> tuple[DataFrame, DataFrame]:
         if "sales" not in cache:
-            cache["sales"] = model.split_sales(model.sales_rows(src, c).checkpoint(eager=True))
+            cache["sales"] = model.split_sales(model.materialize(model.sales_rows(src, c)))
         return cache["sales"]
 
     def payments() -> tuple[DataFrame, DataFrame]:
         if "payments" not in cache:
-            cache["payments"] = model.split_payments(model.payments_rows(src, c).checkpoint(eager=True))
+            cache["payments"] = model.split_payments(model.materialize(model.payments_rows(src, c)))
         return cache["payments"]
 
     builders = {
@@ -80,6 +81,17 @@ def table_builders(spark: SparkSession, src: Sources, needed: set[str]) -> dict[
     return {k: v for k, v in builders.items() if k in needed}
 
 
+#: Tables staged by one thread, in order: each fact pair shares its checkpointed rows.
+STAGING_GROUPS = (
+    ("dim_customers",),
+    ("dim_orders",),
+    ("dim_products",),
+    ("products_null",),
+    ("fato_payments", "payments_null"),
+    ("fato_sales", "sales_null"),
+)
+
+
 def stage_tables(
     spark: SparkSession,
     src: Sources,
@@ -87,17 +99,36 @@ def stage_tables(
     run_id: str,
     stop_after: int | None = None,
 ) -> dict[str, tuple[str, int]]:
-    """Write every table of ``run_id`` not yet staged into its version folder; return all staged ones."""
+    """Write every table of ``run_id`` not yet staged into its version folder; return all staged ones.
+
+    Independent tables are written by concurrent Spark jobs (one driver
+    thread per group), so small dimensions do not wait behind the facts and
+    the cluster stays busy.  Nothing is visible to readers until commit.
+    """
     staged = finished_tables(spark, target, run_id, "staged")
     todo = [name for name in LOAD_ORDER if name not in staged]
     builders = table_builders(spark, src, set(todo))
-    for written, name in enumerate(todo):
-        if stop_after is not None and written >= stop_after:
-            raise LoadInterrupted(f"stopped after {written} tables of run {run_id}")
-        path = write_version(builders[name](), target, name, run_id)
-        rows = spark.read.parquet(path).count()
-        log_event(spark, target, run_id, name, "staged", path, rows)
-        staged[name] = (path, rows)
+    lock = threading.Lock()
+    started = [0]
+
+    def stage_group(group: tuple[str, ...]) -> None:
+        for name in group:
+            if name not in builders:
+                continue
+            with lock:
+                if stop_after is not None and started[0] >= stop_after:
+                    raise LoadInterrupted(f"stopped after {stop_after} tables of run {run_id}")
+                started[0] += 1
+            path, rows = write_version(builders[name](), target, name, run_id)
+            with lock:
+                log_event(spark, target, run_id, name, "staged", path, rows)
+                staged[name] = (path, rows)
+
+    with ThreadPoolExecutor(max_workers=len(STAGING_GROUPS)) as pool:
+        futures = [pool.submit(stage_group, g) for g in STAGING_GROUPS]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return staged
 
 
@@ -124,20 +155,19 @@ def load_warehouse(
     create_tables(spark, target)
     staged = stage_tables(spark, src, target, run_id, stop_after)
     checks = gate_violations(spark, staged)
-    for table, check, count in checks:
-        if check != "pk" and count:
-            log_event(spark, target, run_id, table, f"warning:{check}", "", count)
+    warnings = [(table, f"warning:{check}", "", count) for table, check, count in checks if check != "pk" and count]
     bad = [c for c in checks if c[1] == "pk" and c[2]]
     if bad:
-        for table, _, count in bad:
-            log_event(spark, target, run_id, table, "refused", "", count)
+        log_events(spark, target, run_id, warnings + [(table, "refused", "", count) for table, _, count in bad])
         raise LoadRefused(bad)
     committed = finished_tables(spark, target, run_id, "committed")
+    events = []
     for name in LOAD_ORDER:
         path, rows = staged[name]
         if name not in committed:
             commit_version(spark, target, name, path)
-            log_event(spark, target, run_id, name, "committed", path, rows)
+            events.append((name, "committed", path, rows))
+    log_events(spark, target, run_id, warnings + events)
     return table_counts(spark, target)
 
 

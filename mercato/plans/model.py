@@ -36,6 +36,7 @@ from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.operators.keys import dense_ids
 from mercato.operators.quarantine import any_null, quarantine_split
+from mercato.session import ensure_checkpoint_dir
 from mercato.sources.tables import ORD, Sources
 
 MONEY = "decimal(10,2)"
@@ -264,6 +265,18 @@ def sales_rows(src: Sources, c: Conformed | None = None) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    The unsplit fact rows feed two tables and each table's running ids read
+    them twice (counts, then numbering); without this the six-source build
+    would run four times.  A reliable checkpoint also means a lost executor
+    re-reads these rows instead of recomputing every join.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def split_sales(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fato_sales, sales_null), each numbered 1..N in input order."""
     clean, bad = quarantine_split(rows, SALES_CHECKED)
@@ -279,11 +292,11 @@ def sales_clean(src: Sources, c: Conformed | None = None) -> DataFrame:
 
 
 def fato_sales(src: Sources) -> DataFrame:
-    return split_sales(sales_rows(src))[0]
+    return split_sales(materialize(sales_rows(src)))[0]
 
 
 def sales_null(src: Sources) -> DataFrame:
-    return split_sales(sales_rows(src))[1]
+    return split_sales(materialize(sales_rows(src)))[1]
 
 
 # ---------------------------------------------------------------------------
@@ -347,11 +360,11 @@ def payments_clean(src: Sources, c: Conformed | None = None) -> DataFrame:
 
 
 def fato_payments(src: Sources) -> DataFrame:
-    return split_payments(payments_rows(src))[0]
+    return split_payments(materialize(payments_rows(src)))[0]
 
 
 def payments_null(src: Sources) -> DataFrame:
-    return split_payments(payments_rows(src))[1]
+    return split_payments(materialize(payments_rows(src)))[1]
 
 
 # ---------------------------------------------------------------------------

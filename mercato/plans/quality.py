@@ -218,10 +218,14 @@ def validation_gate(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_tables(src: Sources) -> dict[str, DataFrame]:
-    """The eight warehouse tables as lazy frames (the facts share one build each)."""
+    """The eight warehouse tables; the shared fact rows are materialized once.
+
+    The three dimensions and ``products_null`` are single-source and cheap to
+    rebuild; each fact pair reads its own checkpointed rows.
+    """
     c = model.conform(src)
-    fato_sales, sales_null = model.split_sales(model.sales_rows(src, c))
-    fato_payments, payments_null = model.split_payments(model.payments_rows(src, c))
+    fato_sales, sales_null = model.split_sales(model.materialize(model.sales_rows(src, c)))
+    fato_payments, payments_null = model.split_payments(model.materialize(model.payments_rows(src, c)))
     return {
         "dim_customers": model.dim_customers(src),
         "dim_orders": model.dim_orders(src),

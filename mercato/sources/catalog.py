@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,13 +101,18 @@ def describe_tables(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
     return out.filter(F.col("column_name") != "")
 
 
-def write_version(df: DataFrame, target: WarehouseTarget, name: str, run_id: str) -> str:
-    """Write ``df`` with the table's declared column order and types into its version folder."""
+def write_version(df: DataFrame, target: WarehouseTarget, name: str, run_id: str) -> tuple[str, int]:
+    """Write ``df`` with the table's declared column order and types into its version folder.
+
+    Returns the folder and the number of rows written, counted while writing
+    (an observed metric) rather than by reading the folder back.
+    """
     contract = WAREHOUSE[name]
     path = target.version_path(name, run_id)
+    rows = Observation(f"rows_{name}")
     conformed = df.select(*[F.col(c).cast(t) for c, t in contract.columns])
-    conformed.write.mode("overwrite").parquet(path)
-    return path
+    conformed.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return path, int(rows.get["rows"])
 
 
 def commit_version(spark: SparkSession, target: WarehouseTarget, name: str, path: str) -> None:
@@ -116,11 +121,21 @@ def commit_version(spark: SparkSession, target: WarehouseTarget, name: str, path
     spark.sql(f"REFRESH TABLE {target.table(name)}")
 
 
+def log_events(
+    spark: SparkSession, target: WarehouseTarget, run_id: str, events: list[tuple[str, str, str, int | None]]
+) -> None:
+    """Append (table_name, event, location, row_count) events of ``run_id`` to the load log in one write."""
+    if not events:
+        return
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(run_id, name, event, location, count, now) for name, event, location, count in events]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(target.log_path)
+
+
 def log_event(
     spark: SparkSession, target: WarehouseTarget, run_id: str, name: str, event: str, location: str, rows: int | None
 ) -> None:
-    row = (run_id, name, event, location, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(target.log_path)
+    log_events(spark, target, run_id, [(name, event, location, rows)])
 
 
 def read_log(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
