@@ -36,7 +36,7 @@ from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.operators.keys import dense_ids
 from mercato.operators.quarantine import any_null, quarantine_split
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import scratch_path
 from mercato.sources.tables import ORD, Sources
 
 MONEY = "decimal(10,2)"
@@ -266,15 +266,18 @@ def sales_rows(src: Sources, c: Conformed | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a parquet table in the shared checkpoint folder; read it back.
 
     The unsplit fact rows feed two tables and each table's running ids read
     them twice (counts, then numbering); without this the six-source build
-    would run four times.  A reliable checkpoint also means a lost executor
-    re-reads these rows instead of recomputing every join.
+    would run four times.  The written table cuts the lineage, so a lost
+    executor re-reads these rows instead of recomputing every join, and being
+    columnar it lets each reader scan only the columns it needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def split_sales(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,8 @@
-"""The warehouse as a bundle of lazy frames built from the six sources."""
+"""The warehouse as a bundle of frames built from the six sources."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,47 +10,55 @@ from mercato.plans import model
 from mercato.sources.tables import Sources, load_sources
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Facts (complete rows, no running ids) and dimensions for analytics.
 
     Analytics never need the running ids, so they read the complete fact rows
-    directly and skip numbering.
+    directly and skip numbering.  Built from sources, each fact is
+    materialized on first use (written once into the checkpoint folder)
+    because every analytic reads it in several branches, one per metric
+    grain, and would otherwise rebuild the six-source joins in each.
+    Dimensions are single-source and stay lazy.
     """
 
-    sources: Sources
-    sales: DataFrame
-    payments: DataFrame
-    dim_customers: DataFrame
-    dim_orders: DataFrame
-    dim_products: DataFrame
+    def __init__(self, src: Sources | None = None, tables: dict[str, DataFrame] | None = None):
+        self.sources = src
+        self._tables = dict(tables or {})
+        self._conformed = model.conform(src) if src is not None else None
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        if "fato_sales" in self._tables:
+            return self._tables["fato_sales"].drop("sales_id")
+        return model.materialize(model.sales_clean(self.sources, self._conformed))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        if "fato_payments" in self._tables:
+            return self._tables["fato_payments"].drop("payments_id")
+        return model.materialize(model.payments_clean(self.sources, self._conformed))
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._tables.get("dim_customers") or model.dim_customers(self.sources)
+
+    @cached_property
+    def dim_orders(self) -> DataFrame:
+        return self._tables.get("dim_orders") or model.dim_orders(self.sources)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self._tables.get("dim_products") or model.dim_products(self.sources)
 
     @classmethod
     def from_sources(cls, src: Sources) -> "Warehouse":
-        c = model.conform(src)
-        return cls(
-            sources=src,
-            sales=model.sales_clean(src, c),
-            payments=model.payments_clean(src, c),
-            dim_customers=model.dim_customers(src),
-            dim_orders=model.dim_orders(src),
-            dim_products=model.dim_products(src),
-        )
+        return cls(src)
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Warehouse":
-        return cls.from_sources(load_sources(spark, base))
+        return cls(load_sources(spark, base))
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, names: dict[str, str], src: Sources | None = None) -> "Warehouse":
-        """A warehouse over already-written tables (``names`` maps table to catalog name)."""
-        sales = spark.table(names["fato_sales"]).drop("sales_id")
-        payments = spark.table(names["fato_payments"]).drop("payments_id")
-        return cls(
-            sources=src,
-            sales=sales,
-            payments=payments,
-            dim_customers=spark.table(names["dim_customers"]),
-            dim_orders=spark.table(names["dim_orders"]),
-            dim_products=spark.table(names["dim_products"]),
-        )
+    def from_tables(cls, spark: SparkSession, names: dict[str, str]) -> "Warehouse":
+        """A warehouse over written tables (``names`` maps each table to its catalog name)."""
+        return cls(tables={table: spark.table(name) for table, name in names.items()})
