@@ -137,30 +137,37 @@ PAYMENTS_NULL_COLUMNS = (
 
 @dataclass(frozen=True)
 class Conformed:
-    """Sources reduced to one row per natural key (or per distinct row)."""
+    """Sources reduced to one row per natural key (or per distinct row).
 
-    orders: DataFrame  # order_id, customer_id, order_purchase_timestamp (text), order_status, _ord
+    Lines and payments are hash-partitioned by ``order_id`` once, before
+    their deduplication: the distinct step, the per-order and per-(order,
+    product) aggregates and every fan-out join on ``order_id`` then reuse
+    that one partitioning instead of shuffling again at each step.
+    """
+
+    orders: DataFrame  # order_id, customer_id, customer_unique_id of its first row; _ord
     customers: DataFrame  # customer_id, customer_unique_id
     products: DataFrame  # product_id, product_category_name
-    items: DataFrame  # distinct order_items rows, _ord = first copy
-    payments: DataFrame  # distinct order_payments rows, _ord = first copy
+    items: DataFrame  # distinct order_items rows, _ord = first copy; partitioned by order_id
+    payments: DataFrame  # distinct order_payments rows, _ord = first copy; partitioned by order_id
     reviews: DataFrame  # order_reviews rows as they are
 
 
 def conform(src: Sources) -> Conformed:
+    customers = keep_first(src.customers.select("customer_id", "customer_unique_id", ORD), ["customer_id"]).drop(ORD)
+    # The person is looked up on every order row before the first row per
+    # order is kept: the same result as looking it up afterwards, but the
+    # first-row step then leaves the orders partitioned by order_id, ready
+    # for the fan-out joins, instead of needing a shuffle back.
+    with_people = src.shop_orders.select("order_id", "customer_id", ORD).join(customers, "customer_id", "left")
     return Conformed(
-        orders=keep_first(
-            src.shop_orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_status", ORD),
-            ["order_id"],
-        ),
-        customers=keep_first(src.customers.select("customer_id", "customer_unique_id", ORD), ["customer_id"]).drop(
-            ORD
-        ),
+        orders=keep_first(with_people, ["order_id"]),
+        customers=customers,
         products=keep_first(src.products.select("product_id", "product_category_name", ORD), ["product_id"]).drop(
             ORD
         ),
-        items=distinct_rows(src.order_items),
-        payments=distinct_rows(src.order_payments),
+        items=distinct_rows(src.order_items.repartition("order_id")),
+        payments=distinct_rows(src.order_payments.repartition("order_id")),
         reviews=src.order_reviews,
     )
 
@@ -234,19 +241,26 @@ def order_lines(c: Conformed) -> DataFrame:
 
 
 def sales_rows(src: Sources, c: Conformed | None = None) -> DataFrame:
-    """All built sales rows before the quarantine split (13 columns, category, order keys)."""
+    """All built sales rows before the quarantine split (13 columns, category, order keys).
+
+    Orders, payment totals, line groups and reviews all join on
+    ``order_id`` over one shared partitioning; the category lookup comes
+    last, after the fan-out, so the rows cross the network by product once.
+    """
     c = c or conform(src)
     paid = c.payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     orders = (
-        c.orders.select("order_id", "customer_id", F.col(ORD).alias("_order_ord"))
-        .join(c.customers, "customer_id", "left")
+        c.orders.select("order_id", "customer_id", "customer_unique_id", F.col(ORD).alias("_order_ord"))
         .join(paid, "order_id", "left")
         .withColumn("paid_value", F.coalesce("_paid", F.lit(0)).cast(MONEY))
         .drop("_paid")
     )
-    lines = order_lines(c).join(c.products, "product_id", "left")
     reviews = c.reviews.select("order_id", "review_id", "review_score", F.col(ORD).alias("_review_ord"))
-    rows = orders.join(lines, "order_id", "left").join(reviews, "order_id", "left")
+    rows = (
+        orders.join(order_lines(c), "order_id", "left")
+        .join(reviews, "order_id", "left")
+        .join(c.products, "product_id", "left")
+    )
     return rows.select(
         "order_id",
         "review_id",
@@ -328,13 +342,14 @@ def payment_groups(c: Conformed) -> DataFrame:
 def payments_rows(src: Sources, c: Conformed | None = None) -> DataFrame:
     """All built payments rows before the quarantine split."""
     c = c or conform(src)
-    order_people = c.orders.select("order_id", "customer_id").join(c.customers, "customer_id", "left")
-    order_products = (
-        c.items.groupBy("order_id", "product_id")
-        .agg(F.min(ORD).alias("_line_ord"))
+    order_people = c.orders.select("order_id", "customer_id", "customer_unique_id")
+    order_products = c.items.groupBy("order_id", "product_id").agg(F.min(ORD).alias("_line_ord"))
+    rows = (
+        payment_groups(c)
+        .join(order_people, "order_id", "left")
+        .join(order_products, "order_id", "left")
         .join(c.products, "product_id", "left")
     )
-    rows = payment_groups(c).join(order_people, "order_id", "left").join(order_products, "order_id", "left")
     return rows.select(
         "order_id",
         "customer_id",

@@ -14,11 +14,12 @@ class Warehouse:
     """Facts (complete rows, no running ids) and dimensions for analytics.
 
     Analytics never need the running ids, so they read the complete fact rows
-    directly and skip numbering.  Built from sources, each fact is
+    directly and skip numbering.  Built from sources, the sales fact is
     materialized on first use (written once into the checkpoint folder)
-    because every analytic reads it in several branches, one per metric
-    grain, and would otherwise rebuild the six-source joins in each.
-    Dimensions are single-source and stay lazy.
+    because analytics read it in several branches, one per metric grain,
+    and would otherwise rebuild the six-source joins in each.  The payments
+    fact feeds a single branch (installments) and stays lazy, as do the
+    single-source dimensions.
     """
 
     def __init__(self, src: Sources | None = None, tables: dict[str, DataFrame] | None = None):
@@ -36,7 +37,7 @@ class Warehouse:
     def payments(self) -> DataFrame:
         if "fato_payments" in self._tables:
             return self._tables["fato_payments"].drop("payments_id")
-        return model.materialize(model.payments_clean(self.sources, self._conformed))
+        return model.payments_clean(self.sources, self._conformed)
 
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -75,6 +75,7 @@ def create_tables(spark: SparkSession, target: WarehouseTarget) -> None:
     enforced by the validation gate before every load.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} LOCATION '{target.root}'")
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(target.log_path)
     for name, contract in WAREHOUSE.items():
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {target.table(name)} ({table_ddl(contract)}) USING parquet "
