@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first, keep_last
 from mercato.plans import model
 from mercato.plans.model import WAREHOUSE_SQL_PRELUDE
+from mercato.plans.models import fit_for_scoring
 from mercato.sources.tables import ORD, Sources
 
 SUM_TYPE = "decimal(20,2)"
@@ -224,8 +228,6 @@ def customer_rfm_segments(src: Sources, k: int = 4, seed: int = 7) -> DataFrame:
     numbers per measure) and the clusters from distributed k-means over the
     three scores, so no step gathers the people in one place.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
 
     sales = model.sales_clean(src)
     per_order = sales.groupBy("customer_unique_id", "order_id", "customer_id").agg(F.max("paid_value").alias("_paid"))
@@ -248,9 +250,13 @@ def customer_rfm_segments(src: Sources, k: int = 4, seed: int = 7) -> DataFrame:
             score = F.lit(6) - score
         scored = scored.withColumn(measure[0] + "_score", score.cast("int"))
     scored = scored.fillna({"r_score": 1})
-    features = VectorAssembler(inputCols=["r_score", "f_score", "m_score"], outputCol="_features").transform(scored)
-    clusters = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment").fit(features)
-    return clusters.transform(features).select(
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=["r_score", "f_score", "m_score"], outputCol="_features"),
+            KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
+        ]
+    )
+    return fit_for_scoring(pipeline, scored).transform(scored).select(
         "customer_unique_id",
         "recency_days",
         "frequency",

@@ -9,7 +9,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first, keep_last
+from mercato.session import scratch_path
 from mercato.sources.tables import ORD, Sources
 
 HOLDOUT_ENDINGS = ("0", "1")
@@ -107,6 +108,19 @@ def _classifier(features: list[str]) -> Pipeline:
     )
 
 
+def fit_for_scoring(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit, save the fitted pipeline to the checkpoint folder, and score with the saved copy.
+
+    A freshly fitted model keeps its training summary, which holds the
+    session; scoring ships the model to the executors, so it is scored
+    through the saved model, which carries only the learned parameters (and
+    stays on shared storage as the run's artifact).
+    """
+    path = scratch_path(train.sparkSession, "model")
+    pipeline.fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def review_score_model(src: Sources) -> DataFrame:
     """Probability that an order's review is good (4 or 5), for held-out reviews.
 
@@ -117,7 +131,7 @@ def review_score_model(src: Sources) -> DataFrame:
         "review_id", "order_id", (F.col("review_score") >= 4).cast("int").alias("label")
     )
     examples = reviews.join(order_features(src), "order_id", "left").fillna(0.0, subset=FEATURES)
-    model = _classifier(FEATURES).fit(examples.filter(~is_holdout("order_id")))
+    model = fit_for_scoring(_classifier(FEATURES), examples.filter(~is_holdout("order_id")))
     scored = model.transform(examples.filter(is_holdout("order_id")))
     return scored.select(
         "review_id", "order_id", "label", vector_to_array("probability")[1].alias("p_good")
@@ -145,7 +159,7 @@ def repurchase_propensity_model(src: Sources) -> DataFrame:
         "label", (F.col("_orders") > 1).cast("int")
     )
     features = FEATURES + ["review_score"]
-    model = _classifier(features).fit(examples.filter(~is_holdout("customer_unique_id")))
+    model = fit_for_scoring(_classifier(features), examples.filter(~is_holdout("customer_unique_id")))
     scored = model.transform(examples.filter(is_holdout("customer_unique_id")))
     return scored.select(
         "customer_unique_id", "label", vector_to_array("probability")[1].alias("p_repurchase")
