@@ -219,19 +219,17 @@ APPEND_SCHEMA = T.StructType(
 )
 
 
-def new_rows(fresh: DataFrame, existing: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key is absent from ``existing``, renumbered after its ids; refused rows)."""
+def new_rows(fresh: DataFrame, existing: DataFrame, name: str) -> DataFrame:
+    """Rows whose key is absent from ``existing``, renumbered after its running ids."""
     keys = BUSINESS_KEYS[name]
     present = existing.select(*keys).distinct()
-    cond = [fresh[k].eqNullSafe(present[k]) for k in keys]
-    kept = fresh.join(present, cond, "left_anti")
-    refused = fresh.join(present, cond, "left_semi")
+    kept = fresh.join(present, [fresh[k].eqNullSafe(present[k]) for k in keys], "left_anti")
     id_col = RUNNING_IDS.get(name)
     if id_col:
         offset = existing.agg(F.max(id_col)).first()[0] or 0
         renumbered = dense_ids(kept.withColumnRenamed(id_col, "_old_id"), "_new", ["_old_id"])
         kept = renumbered.withColumn(id_col, F.col("_new") + F.lit(offset)).drop("_new", "_old_id")
-    return kept, refused
+    return kept
 
 
 def append_warehouse(spark: SparkSession, src: Sources, target: WarehouseTarget, run_id: str | None = None) -> DataFrame:
@@ -251,12 +249,12 @@ def append_warehouse(spark: SparkSession, src: Sources, target: WarehouseTarget,
             report.append((name, None, done[name][1], None, table.count()))
             continue
         existing_rows = table.count()
-        kept, refused = new_rows(builders[name](), table, name)
-        kept = kept.checkpoint(eager=True)
+        fresh = model.materialize(builders[name]())
+        kept = model.materialize(new_rows(fresh, table, name))
         appended = kept.count()
-        refused_rows = refused.count()
+        refused_rows = fresh.count() - appended
         kept.select(*[F.col(c).cast(t) for c, t in WAREHOUSE[name].columns]).write.insertInto(target.table(name))
         spark.sql(f"REFRESH TABLE {target.table(name)}")
         log_event(spark, target, run_id, name, "appended", "", appended)
-        report.append((name, existing_rows, appended, refused_rows, spark.table(target.table(name)).count()))
+        report.append((name, existing_rows, appended, refused_rows, existing_rows + appended))
     return spark.createDataFrame(report, APPEND_SCHEMA)

@@ -18,8 +18,9 @@ touched it (``fact_table``), so an order whose parts arrive in any order ends
 with the same rows as the batch build.  Rebuilding per touched order keeps
 each batch's joins and aggregations proportional to the orders it changed;
 the bronze rows are narrowed to those orders by a semi-join before any of it.
-Each batch still scans the bronze folders once; partitioning bronze by an
-order-id bucket would let that scan skip untouched buckets.
+Bronze is partitioned by a hash bucket of the order id, and each batch reads
+only the buckets its orders fall in (partition pruning on a list of at most
+``BRONZE_BUCKETS`` values), so small batches do not rescan all of bronze.
 """
 
 from __future__ import annotations
@@ -39,6 +40,13 @@ from mercato.streaming.io import read_changelog, read_stream
 
 STREAMED = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
+#: Hash buckets of the order id that partition the bronze folders.
+BRONZE_BUCKETS = 64
+
+
+def order_bucket():
+    return F.pmod(F.xxhash64("order_id"), F.lit(BRONZE_BUCKETS)).cast("int")
+
 FACT_COLUMNS = (
     "order_id",
     "product_id",
@@ -67,12 +75,16 @@ def _paths(out: str) -> dict[str, str]:
     }
 
 
-def _bronze(spark: SparkSession, out: str, name: str) -> DataFrame:
+def _bronze(spark: SparkSession, out: str, name: str, buckets: list[int]) -> DataFrame:
+    """Bronze rows of ``name`` in the given order buckets (other bucket folders are not read)."""
     path = f"{_paths(out)['bronze']}/{name}"
     schema = T.StructType(SOURCE_SCHEMAS[name].fields + [T.StructField(ORD, T.LongType())])
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    stored = T.StructType(
+        schema.fields + [T.StructField("batch", T.LongType()), T.StructField("obucket", T.IntegerType())]
+    )
     try:
-        return spark.read.schema(with_batch).parquet(path).drop("batch")
+        rows = spark.read.schema(stored).parquet(path)
+        return rows.filter(F.col("obucket").isin(*buckets)).drop("batch", "obucket")
     except Exception as exc:  # the source has not delivered a file yet
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
@@ -97,14 +109,17 @@ def sales_fact_writer(spark: SparkSession, base: str, tables_base: str, out: str
         position = F.shiftleft(F.lit(batch_id).cast("long"), ROW_BITS) + F.col("_row_index")
         for name in STREAMED:
             cols = [f.name for f in SOURCE_SCHEMAS[name].fields]
-            part = batch.filter(F.col("_source") == name).select(*cols, position.alias(ORD))
-            part.write.mode("overwrite").parquet(f"{paths['bronze']}/{name}/batch={batch_id}")
+            part = batch.filter(F.col("_source") == name).select(*cols, position.alias(ORD), order_bucket().alias("obucket"))
+            part.write.mode("overwrite").partitionBy("obucket").parquet(f"{paths['bronze']}/{name}/batch={batch_id}")
         touched = batch.select("order_id").distinct()
         touched.write.mode("overwrite").parquet(f"{paths['touched']}/batch={batch_id}")
         batch.unpersist()
 
         touched = spark.read.parquet(f"{paths['touched']}/batch={batch_id}")
-        streamed = {name: _bronze(spark, out, name).join(touched, "order_id", "left_semi") for name in STREAMED}
+        buckets = [r[0] for r in touched.select(order_bucket()).distinct().collect()]
+        streamed = {
+            name: _bronze(spark, out, name, buckets).join(touched, "order_id", "left_semi") for name in STREAMED
+        }
         src = Sources(customers=customers, products=products, **streamed)
         rows = model.sales_rows(src).persist()
         bad = any_null(rows, model.SALES_CHECKED)
