@@ -536,3 +536,33 @@ FROM monthly a LEFT JOIN monthly b
  AND b.m = CAST(a.m - INTERVAL 1 MONTH AS DATE)
 """
 )
+
+SALES_METRICS_STATE_BY_PAYMENT_TYPE_SQL = (
+    WAREHOUSE_SQL_PRELUDE
+    + """,
+types AS (SELECT DISTINCT order_id, payment_type FROM fato_payments),
+s AS (SELECT f.*, d.customer_state AS g1, t.payment_type AS g2 FROM fato_sales f
+      LEFT JOIN dim_customers d ON d.customer_unique_id = f.customer_unique_id
+      LEFT JOIN types t ON t.order_id = f.order_id),
+p AS (SELECT f.*, d.customer_state AS g1, f.payment_type AS g2 FROM fato_payments f
+      LEFT JOIN dim_customers d ON d.customer_unique_id = f.customer_unique_id),
+pp AS (SELECT g1, g2, order_id, product_id, max(itens_per_order) AS u, max(price_total) AS pt,
+              max(freight_total) AS ft, max(paid_value) AS paid FROM s GROUP BY g1, g2, order_id, product_id),
+po AS (SELECT g1, g2, order_id, sum(u) AS u, sum(pt) AS pt, sum(ft) AS ft, max(paid) AS paid
+       FROM pp GROUP BY g1, g2, order_id),
+a AS (SELECT g1, g2, count(*) AS orders, sum(u) AS units, sum(pt) AS price_total, sum(ft) AS freight_total,
+             sum(paid) AS paid_value FROM po GROUP BY g1, g2),
+sc AS (SELECT g1, g2, avg(score) AS avg_score FROM
+        (SELECT g1, g2, order_id, review_id, max(review_score) AS score FROM s GROUP BY g1, g2, order_id, review_id)
+       GROUP BY g1, g2),
+ins AS (SELECT g1, g2, avg(i) AS avg_installments FROM
+         (SELECT g1, g2, order_id, max(payment_installments) AS i FROM p GROUP BY g1, g2, order_id)
+        GROUP BY g1, g2),
+sa AS (SELECT a.*, sc.avg_score FROM a JOIN sc ON a.g1 IS NOT DISTINCT FROM sc.g1 AND a.g2 IS NOT DISTINCT FROM sc.g2)
+SELECT coalesce(sa.g1, ins.g1) AS customer_state, coalesce(sa.g2, ins.g2) AS payment_type,
+       CAST(orders AS BIGINT) AS orders, CAST(units AS BIGINT) AS units,
+       CAST(price_total AS DECIMAL(20,2)) AS price_total, CAST(freight_total AS DECIMAL(20,2)) AS freight_total,
+       CAST(paid_value AS DECIMAL(20,2)) AS paid_value, avg_installments, avg_score
+FROM sa FULL JOIN ins ON sa.g1 IS NOT DISTINCT FROM ins.g1 AND sa.g2 IS NOT DISTINCT FROM ins.g2
+"""
+)

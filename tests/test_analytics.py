@@ -20,6 +20,11 @@ CASES = [
     ("top_customers_by_paid_value", A.top_customers_by_paid_value, A.TOP_CUSTOMERS_BY_PAID_VALUE_SQL),
     ("daily_paid_running_total", A.daily_paid_running_total, A.DAILY_PAID_RUNNING_TOTAL_SQL),
     ("category_month_growth", A.category_month_growth, A.CATEGORY_MONTH_GROWTH_SQL),
+    (
+        "sales_metrics_state_by_payment_type",
+        lambda wh: A.sales_metrics(wh, ["customer_state", "payment_type"]),
+        A.SALES_METRICS_STATE_BY_PAYMENT_TYPE_SQL,
+    ),
 ]
 
 
