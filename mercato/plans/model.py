@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.parsing import parse_purchase_time
+from mercato.operators.columns import drop_columns
 from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.operators.keys import dense_ids
 from mercato.operators.quarantine import any_null, quarantine_split
@@ -305,7 +306,7 @@ def split_sales(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def sales_clean(src: Sources, c: Conformed | None = None) -> DataFrame:
     """The complete sales rows without running ids: what analytics aggregate."""
     rows = sales_rows(src, c)
-    return rows.filter(~any_null(rows, SALES_CHECKED)).drop(*SALES_ORDER, "product_category_name")
+    return drop_columns(rows.filter(~any_null(rows, SALES_CHECKED)), *SALES_ORDER, "product_category_name")
 
 
 def fato_sales(src: Sources) -> DataFrame:
@@ -374,7 +375,7 @@ def split_payments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def payments_clean(src: Sources, c: Conformed | None = None) -> DataFrame:
     rows = payments_rows(src, c)
-    return rows.filter(~any_null(rows, PAYMENTS_CHECKED)).drop(*PAYMENTS_ORDER, "product_category_name")
+    return drop_columns(rows.filter(~any_null(rows, PAYMENTS_CHECKED)), *PAYMENTS_ORDER, "product_category_name")
 
 
 def fato_payments(src: Sources) -> DataFrame:

@@ -93,3 +93,23 @@ def test_merge_latest_is_idempotent(spark):
     twice = orders.merge_latest(once, rows)
     assert sorted(map(tuple, once.drop("_ord").collect())) == sorted(map(tuple, twice.drop("_ord").collect()))
     assert once.filter("order_id = 'o1'").select("order_status").first()[0] == "returned"
+
+
+def test_drop_columns_rejects_unknown_names(spark):
+    import pytest
+
+    from mercato.operators.columns import drop_columns
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert drop_columns(df, "a").columns == ["b"]
+    with pytest.raises(ValueError):
+        drop_columns(df, "a", "nope")
+
+
+def test_group_aggregates_on_every_row(spark):
+    from mercato.operators.columns import with_group_aggregates
+
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5), (None, 7), (None, 8)], "k string, v int")
+    out = with_group_aggregates(df, ["k"], {"total": F.sum("v"), "n": F.count("v")})
+    got = sorted((r["k"] or "", r["v"], r["total"], r["n"]) for r in out.collect())
+    assert got == [("", 7, None, None), ("", 8, None, None), ("x", 1, 3, 2), ("x", 2, 3, 2), ("y", 5, 5, 1)]
