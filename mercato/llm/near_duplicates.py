@@ -48,7 +48,10 @@ _SETS = "row long, key long, n long, block long, place int, range int, places bi
 
 
 def _read_sets(ranges: int):
-    """Texts to sets: one row per document, and one row per block and hash range."""
+    """Texts to sets: one row per document, and one row per block and hash range.
+
+    ``places`` tells the sets of a block apart; kept as steps, it compresses to little.
+    """
 
     def pack(block: int, sets: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(sets)
@@ -63,7 +66,7 @@ def _read_sets(ranges: int):
             len(spans),
             block=np.full(len(spans), block),
             range=found.astype(np.int32),
-            places=[place[a:b].tobytes() for a, b in spans],
+            places=[np.diff(place[a:b], prepend=place.dtype.type(0)).tobytes() for a, b in spans],
             hashes=[low[a:b].tobytes() for a, b in spans],
         )
 
@@ -110,18 +113,28 @@ def _batch(rows: int, **columns) -> pa.RecordBatch:
     )
 
 
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending 32-bit values as steps, with equal-ranking bytes side by side so that they compress."""
+    return np.diff(values, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def _count_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(np.frombuffer(h, np.uint32), return_counts=True) for h in batch.column("hashes").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("range"), pa.array([v.tobytes() for v, _ in found], pa.binary()), pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for _, c in found], pa.binary())],
+            [batch.column("range"), pa.array([_pack_sorted(v) for v, _ in found], pa.binary()), pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for _, c in found], pa.binary())],
             names=["range", "hashes", "counts"],
         )
 
 
 def _shared_hashes(table: pa.Table) -> pa.Table:
     """Hashes of one range that occur more than once, with their counts."""
-    values = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint32)
+    values = np.concatenate([_unpack_sorted(x) for x in table.column("hashes").to_pylist()])
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint16)
     order = np.argsort(values, kind="stable")
     values, counts = values[order], counts[order].astype(np.int64)
@@ -138,26 +151,41 @@ def _shared_hashes(table: pa.Table) -> pa.Table:
 
 
 def _look_up(blocks: pa.Table, shared: pa.Table) -> pa.Table:
-    """The shared shingles of every set in some blocks of one range.
+    """The shared shingles of some blocks of one range.
 
     A shingle's code leads with its count, so that codes sort from rare to
     frequent and in the same order for every set.
     """
-    out: list[list] = [[], [], []]
-    if blocks.num_rows and shared.num_rows:
-        values = np.frombuffer(shared.column("hashes")[0].as_py(), np.uint32)
+    out: list[tuple[int, bytes, bytes]] = []
+    values = np.frombuffer(b"".join(shared.column("hashes").to_pylist()), np.uint32)
+    if len(values):
         counts = np.frombuffer(shared.column("counts")[0].as_py(), np.uint16).astype(np.int64)
         codes = counts << 48 | shared.column("range")[0].as_py() << 32 | values.astype(np.int64)
         for block, places, hashes in zip(*(blocks.column(c).to_pylist() for c in ("block", "places", "hashes")), strict=True):
-            own, place = np.frombuffer(hashes, np.uint32), np.frombuffer(places, np.uint16)
-            at = np.minimum(np.searchsorted(values, own), max(len(values) - 1, 0))
-            hit = values[at] == own if len(values) else np.zeros(len(own), bool)
-            own, place = codes[at[hit]] if len(values) else codes, place[hit]
-            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])) if len(place) else []
-            out[0] += [block] * len(starts)
-            out[1] += place[starts].tolist() if len(place) else []
-            out[2] += np.split(own, starts[1:]) if len(place) else []
-    return pa.table({"block": pa.array(out[0], pa.int64()), "place": pa.array(out[1], pa.int32()), "codes": pa.array(out[2], pa.list_(pa.int64()))})
+            own = np.frombuffer(hashes, np.uint32)
+            at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            hit = values[at] == own
+            place = np.cumsum(np.frombuffer(places, np.uint16), dtype=np.uint16)[hit]
+            out.append((block, np.diff(place, prepend=np.uint16(0)).tobytes(), codes[at[hit]].tobytes()))
+    return pa.table({c: pa.array([x[k] for x in out], t) for k, (c, t) in enumerate((("block", pa.int64()), ("places", pa.binary()), ("codes", pa.binary())))})
+
+
+def _profiles(found: pa.Table, documents: pa.Table) -> pa.Table:
+    """The sets of one block that share enough shingles to have a partner, with the codes of those shingles."""
+    place = np.concatenate([np.zeros(0, np.uint16), *(np.cumsum(np.frombuffer(p, np.uint16), dtype=np.uint16) for p in found.column("places").to_pylist())])
+    codes = np.frombuffer(b"".join(found.column("codes").to_pylist()), np.int64)
+    order = np.lexsort((codes, place))
+    place, codes = place[order], codes[order]
+    at, sizes = (documents.column(c).to_numpy() for c in ("place", "n"))
+    first, last = np.searchsorted(place, at, "left"), np.searchsorted(place, at, "right")
+    kept = np.flatnonzero(100 * (last - first) >= PERCENT * sizes)
+    return pa.table(
+        {
+            "key": documents.column("key").take(pa.array(kept)),
+            "n": documents.column("n").take(pa.array(kept)),
+            "codes": pa.array([codes[first[i] : last[i]] for i in kept], pa.list_(pa.int64())),
+        }
+    )
 
 
 class CountTree:
@@ -237,19 +265,14 @@ def _links(sets: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("lookup", F.explode(F.sequence(F.lit(0), F.lit(lookups - 1))))
     )
     blocks = blocks.withColumn("lookup", F.pmod(F.hash("block"), F.lit(lookups)))
-    codes = (
+    found = (
         blocks.groupBy("range", "lookup")
         .cogroup(shared.groupBy("range", "lookup"))
-        .applyInArrow(_look_up, "block long, place int, codes array<long>")
-        .groupBy("block", "place")
-        .agg(F.array_sort(F.flatten(F.collect_list("codes"))).alias("codes"))
+        .applyInArrow(_look_up, "block long, places binary, codes binary")
     )
+    profiles = found.groupBy("block").cogroup(documents.distinct().groupBy("block")).applyInArrow(_profiles, "key long, n long, codes array<long>")
+    profiles = scratch.save(profiles.groupBy("key").agg(F.first("n").alias("n"), F.first("codes").alias("codes")), "profiles")
     needed = F.ceil(F.col("n") * PERCENT / 100)
-    profiles = scratch.save(
-        documents.distinct().join(codes, ["block", "place"]).where(F.size("codes") >= needed)
-        .groupBy("key").agg(F.first("n").alias("n"), F.first("codes").alias("codes")),
-        "profiles",
-    )
     rare = F.slice("codes", 1, (F.size("codes") - needed + 1).cast("int"))
     meetings = scratch.save(profiles.select("key", F.explode(rare).alias("code")), "meetings")
     hubs = meetings.groupBy("code").agg(F.min("key").alias("b"), F.max("key").alias("high")).where("b != high")

@@ -37,7 +37,7 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return the written table."""
         path = scratch_path(self.spark, name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         fs, target = self._folder(path)
         fs.deleteOnExit(target)
         saved = self.spark.read.schema(df.schema).parquet(path)
