@@ -12,6 +12,8 @@ from mercato.llm.mixing import mix_sources
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.packing import pack_documents
 from mercato.llm.repeated_lines import delete_repeated_lines
+from mercato.llm.repeated_passages import repeated_passages as find_repeated_passages
+from mercato.llm.search import top_documents
 from mercato.llm.tables import read_table
 from mercato.llm.toxicity import score_toxicity, train_toxicity
 
@@ -66,3 +68,14 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without runs of lines that came before, and the numbers of the lines deleted."""
     docs, deleted = delete_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return docs.withColumnRenamed(deleted, "deleted_lines")
+
+
+def search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 20."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return top_documents(docs, docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return find_repeated_passages(read_table(spark, sf_dir, "documents"))

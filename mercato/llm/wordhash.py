@@ -24,6 +24,10 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_LETTER = np.ones(256, bool)
 NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
+#: Bytes outside letters and digits.
+NOT_ALNUM = NOT_LETTER.copy()
+NOT_ALNUM[48:58] = False
+
 #: A-Z to a-z, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
