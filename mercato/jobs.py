@@ -250,7 +250,7 @@ def orders_by_status(spark: SparkSession, base: str) -> DataFrame:
     """The status subsets, written one folder per status and read back."""
     path = scratch_path(spark, "orders_by_status")
     orders.write_orders_by_status(_src(spark, base), path)
-    return spark.read.parquet(path).select("order_id", "customer_id", F.col("order_status").cast("string"))
+    return spark.read.schema("order_id string, customer_id string, order_status string").parquet(path)
 
 
 def open_orders(spark: SparkSession, base: str) -> DataFrame:

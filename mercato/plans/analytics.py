@@ -132,12 +132,13 @@ def sales_part(rows: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> Da
     return out
 
 
-def payments_part(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Mean installments per ``by`` group, once per (order, payment type)."""
+def payments_part(rows: DataFrame, by: Sequence[str], metrics: Sequence[str] = ("avg_installments",)) -> DataFrame:
+    """Mean installments and paid value per ``by`` group, once per (order, payment type)."""
     per_type = rows.groupBy(*_keys(by, ["order_id", "payment_type"])).agg(
-        F.max("payment_installments").alias("_i")
+        F.max("payment_installments").alias("_i"), F.max("value_type_payment").alias("_v")
     )
-    return per_type.groupBy(*by).agg(F.avg("_i").alias("avg_installments"))
+    made = {"avg_installments": F.avg("_i"), "paid_value": F.sum("_v").cast(SUM_TYPE)}
+    return per_type.groupBy(*by).agg(*[made[m].alias(m) for m in metrics])
 
 
 def sales_metrics(wh: Warehouse, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
@@ -160,10 +161,12 @@ def sales_metrics(wh: Warehouse, by: Sequence[str], metrics: Sequence[str] = ALL
     if not by:
         sales = sales.withColumn("_all", F.lit(0))
         payments = payments.withColumn("_all", F.lit(0))
-    result = sales_part(sales, keys, metrics)
-    if "avg_installments" in metrics:
-        inst = payments_part(payments, keys)
-        result = inst if result is None else _outer_join(result, inst, keys)
+    # An order's paid value covers all its payments; by payment type, each payment counts under its own.
+    of_payments = [m for m in metrics if m == "avg_installments" or (m == "paid_value" and "payment_type" in by)]
+    result = sales_part(sales, keys, [m for m in metrics if m not in of_payments])
+    if of_payments:
+        paid = payments_part(payments, keys, of_payments)
+        result = paid if result is None else _outer_join(result.drop(*of_payments), paid, keys)
     ordered = [m for m in ALL_METRICS if m in metrics]
     return result.select(*by, *ordered)
 
@@ -551,12 +554,12 @@ pp AS (SELECT g1, g2, order_id, product_id, max(itens_per_order) AS u, max(price
 po AS (SELECT g1, g2, order_id, sum(u) AS u, sum(pt) AS pt, sum(ft) AS ft, max(paid) AS paid
        FROM pp GROUP BY g1, g2, order_id),
 a AS (SELECT g1, g2, count(*) AS orders, sum(u) AS units, sum(pt) AS price_total, sum(ft) AS freight_total,
-             sum(paid) AS paid_value FROM po GROUP BY g1, g2),
+             sum(paid) AS order_paid FROM po GROUP BY g1, g2),
 sc AS (SELECT g1, g2, avg(score) AS avg_score FROM
         (SELECT g1, g2, order_id, review_id, max(review_score) AS score FROM s GROUP BY g1, g2, order_id, review_id)
        GROUP BY g1, g2),
-ins AS (SELECT g1, g2, avg(i) AS avg_installments FROM
-         (SELECT g1, g2, order_id, max(payment_installments) AS i FROM p GROUP BY g1, g2, order_id)
+ins AS (SELECT g1, g2, avg(i) AS avg_installments, sum(v) AS paid_value FROM
+         (SELECT g1, g2, order_id, max(payment_installments) AS i, max(value_type_payment) AS v FROM p GROUP BY g1, g2, order_id)
         GROUP BY g1, g2),
 sa AS (SELECT a.*, sc.avg_score FROM a JOIN sc ON a.g1 IS NOT DISTINCT FROM sc.g1 AND a.g2 IS NOT DISTINCT FROM sc.g2)
 SELECT coalesce(sa.g1, ins.g1) AS customer_state, coalesce(sa.g2, ins.g2) AS payment_type,

@@ -15,13 +15,15 @@ from mercato.sources.tables import ORD, Sources
 
 def dim_calendar(src: Sources) -> DataFrame:
     """One row per distinct purchase hour: id ``yyyyMMddHH``, date, month, year, hour."""
-    hours = model.dim_orders(src).select(F.date_trunc("hour", "order_purchase_timestamp").alias("_h")).distinct()
+    bought = F.col("order_purchase_timestamp")
+    hours = model.dim_orders(src).select(F.to_date(bought).alias("date"), F.hour(bought).alias("time_hour")).distinct()
+    month, year = F.month("date"), F.year("date")
     return hours.select(
-        F.date_format("_h", "yyyyMMddHH").cast("bigint").alias("id_calendar"),
-        F.to_date("_h").alias("date"),
-        F.month("_h").alias("month"),
-        F.year("_h").alias("year"),
-        F.hour("_h").alias("time_hour"),
+        (((year.cast("bigint") * 100 + month) * 100 + F.dayofmonth("date")) * 100 + F.col("time_hour")).alias("id_calendar"),
+        "date",
+        month.alias("month"),
+        year.alias("year"),
+        "time_hour",
     )
 
 

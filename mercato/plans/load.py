@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.operators.checks import count_pk_violations
 from mercato.operators.keys import dense_ids
 from mercato.plans import model
 from mercato.plans.quality import validation_gate
@@ -235,6 +236,9 @@ def new_rows(fresh: DataFrame, existing: DataFrame, name: str) -> DataFrame:
 def append_warehouse(spark: SparkSession, src: Sources, target: WarehouseTarget, run_id: str | None = None) -> DataFrame:
     """Append a new build to the committed tables: present keys refused, running ids continued.
 
+    New rows that repeat a primary key among themselves raise ``LoadRefused``
+    before any table changes.
+
     Each table's append is one Spark write job (committed whole or not at
     all) and is logged; re-running the same ``run_id`` skips tables already
     appended, so no row is added twice.
@@ -242,17 +246,22 @@ def append_warehouse(spark: SparkSession, src: Sources, target: WarehouseTarget,
     run_id = run_id or uuid.uuid4().hex
     done = finished_tables(spark, target, run_id, "appended")
     builders = table_builders(spark, src, set(LOAD_ORDER) - set(done))
-    report = []
+    report, fresh, new = [], {}, {}
+    for name in builders:
+        fresh[name] = model.materialize(builders[name]())
+        new[name] = model.materialize(new_rows(fresh[name], spark.table(target.table(name)), name))
+    repeated = [(name, "pk", count_pk_violations(rows, WAREHOUSE[name].primary_key).first()[0]) for name, rows in new.items()]
+    if any(count for _, _, count in repeated):
+        raise LoadRefused([found for found in repeated if found[2]])
     for name in LOAD_ORDER:
         table = spark.table(target.table(name))
         if name in done:
             report.append((name, None, done[name][1], None, table.count()))
             continue
         existing_rows = table.count()
-        fresh = model.materialize(builders[name]())
-        kept = model.materialize(new_rows(fresh, table, name))
+        kept = new[name]
         appended = kept.count()
-        refused_rows = fresh.count() - appended
+        refused_rows = fresh[name].count() - appended
         kept.select(*[F.col(c).cast(t) for c, t in WAREHOUSE[name].columns]).write.insertInto(target.table(name))
         spark.sql(f"REFRESH TABLE {target.table(name)}")
         log_event(spark, target, run_id, name, "appended", "", appended)

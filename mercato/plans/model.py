@@ -37,7 +37,7 @@ from mercato.operators.columns import drop_columns
 from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.operators.keys import dense_ids
 from mercato.operators.quarantine import any_null, quarantine_split
-from mercato.session import scratch_path
+from mercato.session import delete_on_exit, scratch_path
 from mercato.sources.tables import ORD, Sources
 
 MONEY = "decimal(10,2)"
@@ -164,9 +164,9 @@ def conform(src: Sources) -> Conformed:
     return Conformed(
         orders=keep_first(with_people, ["order_id"]),
         customers=customers,
-        products=keep_first(src.products.select("product_id", "product_category_name", ORD), ["product_id"]).drop(
-            ORD
-        ),
+        # Written, because adaptive execution splits a best seller's lines
+        # only if both sides of the join are plain shuffled rows.
+        products=materialize(keep_first(src.products.select("product_id", "product_category_name", ORD), ["product_id"]).drop(ORD)),
         items=distinct_rows(src.order_items.repartition("order_id")),
         payments=distinct_rows(src.order_payments.repartition("order_id")),
         reviews=src.order_reviews,
@@ -291,8 +291,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def split_sales(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

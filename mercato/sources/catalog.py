@@ -71,8 +71,8 @@ def create_tables(spark: SparkSession, target: WarehouseTarget) -> None:
     """Create the namespace and the eight tables (declared columns, keys as properties) if missing.
 
     Parquet catalog tables cannot carry PRIMARY KEY or FOREIGN KEY
-    constraints, so keys and widths are recorded as table properties and
-    enforced by the validation gate before every load.
+    constraints, so keys and widths are recorded as table properties.  The
+    validation gate enforces the keys before every load.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} LOCATION '{target.root}'")
     spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(target.log_path)

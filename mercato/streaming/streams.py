@@ -83,9 +83,9 @@ def hourly_orders_writer(spark: SparkSession, base: str, out: str) -> DataStream
     orders = read_stream(spark, base, "shop_orders").select(
         "order_id", parse_purchase_time("order_purchase_timestamp").alias("purchase_time")
     )
-    distinct = orders.filter(F.col("purchase_time").isNotNull()).dropDuplicates(["order_id", "purchase_time"])
-    counts = distinct.groupBy(F.window("purchase_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
-    shaped = counts.select(F.col("w.start").alias("window_start"), "orders")
+    hour = F.window("purchase_time", "1 hour")["start"].alias("window_start")
+    distinct = orders.filter(F.col("purchase_time").isNotNull()).select("order_id", hour).dropDuplicates()
+    shaped = distinct.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
     return shaped.writeStream.outputMode("update").foreachBatch(changelog_writer(_paths(out)["result"]))
 
 

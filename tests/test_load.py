@@ -11,7 +11,7 @@ from mercato.plans import load
 from mercato.plans.quality import build_tables
 from mercato.schemas import LOAD_ORDER
 from mercato.sources.catalog import WarehouseTarget, finished_tables
-from mercato.sources.jdbc import JdbcTarget, publish_warehouse
+from mercato.sources.jdbc import JdbcTarget, publish_table, publish_warehouse
 from mercato.sources.tables import sources_from_frames
 from tests import fixtures
 
@@ -108,5 +108,9 @@ def test_publish_over_jdbc_with_keys(spark):
     again = {r["table_name"]: r for r in publish_warehouse(jdbc, tables).collect()}
     assert all(again[n]["rows_published"] == 0 for n in LOAD_ORDER)
     assert all(again[n]["rows_in_target"] == report[n]["rows_in_target"] for n in LOAD_ORDER)
+    city = "a city whose name goes on for more than sixty characters in all"
+    person = tables["dim_customers"].limit(1).withColumns({"customer_unique_id": F.lit("new"), "customer_city": F.lit(city)})
+    assert publish_table(jdbc, tables["dim_customers"].unionByName(person), "dim_customers") == 1
+    assert [r[0] for r in jdbc.read("dim_customers").where("customer_unique_id = 'new'").select("customer_city").collect()] == [city]
     with pytest.raises(Exception):
         jdbc.execute(["INSERT INTO fato_sales (sales_id, order_id, review_id, product_id) VALUES (99, 'o9', 'r9', 'nope')"])

@@ -74,9 +74,8 @@ def test_hourly_orders_stream_equals_batch(spark, sf001, parts, tmp_path):
     want = spark_rows(
         dims.select("order_id", parse_purchase_time("order_purchase_timestamp").alias("t"))
         .filter("t is not null")
-        .distinct()
         .groupBy(F.date_trunc("hour", "t").alias("window_start"))
-        .agg(F.count("*").alias("orders"))
+        .agg(F.countDistinct("order_id").alias("orders"))
     )
     assert got == want
 
