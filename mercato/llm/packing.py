@@ -121,7 +121,16 @@ def _linear_program(counts: np.ndarray, pricings: int) -> list[tuple[float, Coun
 
 
 def plan_fillings(counts: np.ndarray, pricings: int = PRICINGS) -> list[Filling]:
-    """Fillings of sequences that use up ``counts`` (of lengths 1, 2, ...) exactly."""
+    """Fillings of sequences that use up ``counts`` (of lengths 1, 2, ...) exactly.
+
+    The rounded linear program gives way to best-fit fillings alone if those need fewer sequences.
+    """
+    program = _linear_program(counts, pricings) if counts.sum() > len(counts) else []
+    return min((_round(counts, program), _round(counts, [])), key=lambda plan: sum(times for times, _ in plan))
+
+
+def _round(counts: np.ndarray, program: list[tuple[float, Counter]]) -> list[Filling]:
+    """Use the fillings of ``program`` a whole number of times, and best-fit ones for what is left."""
     left, plan = counts.astype(np.int64), []
 
     def use(filling: Counter, most: int) -> None:
@@ -131,9 +140,8 @@ def plan_fillings(counts: np.ndarray, pricings: int = PRICINGS) -> list[Filling]
             for length, n in filling.items():
                 left[length - 1] -= times * n
 
-    if left.sum() > len(left):
-        for times, filling in _linear_program(counts, pricings):
-            use(filling, int(times))
+    for times, filling in program:
+        use(filling, int(times))
     while left.any():
         filling, room = Counter(), len(left)
         while room > 0 and len(open_ := np.flatnonzero(left[:room])):
