@@ -16,7 +16,7 @@ from mercato.plans import analytics, approx, extensions, insights, load, model,
 from mercato.plans.warehouse import Warehouse
 from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
-from mercato.sources.catalog import WarehouseTarget, create_tables, describe_tables, finished_tables
+from mercato.sources.catalog import WarehouseTarget, create_database, create_tables, describe_tables, finished_tables, store_tables
 from mercato.sources.jdbc import JdbcTarget, publish_warehouse
 from mercato.sources.tables import load_sources
 from mercato.streaming import sales_fact as sales_stream
@@ -34,36 +34,52 @@ def _wh(spark: SparkSession, base: str) -> Warehouse:
 # --- the eight warehouse tables -------------------------------------------------
 
 
+def _fresh_target(spark: SparkSession, name: str) -> WarehouseTarget:
+    """A new warehouse folder under the checkpoint folder and its own catalog namespace."""
+    return WarehouseTarget(scratch_path(spark, name), database=f"mercato_{uuid.uuid4().hex[:12]}")
+
+
+def _stored(spark: SparkSession, **tables: DataFrame) -> DataFrame:
+    """Write tables into a fresh warehouse and return the first one as read back."""
+    target = _fresh_target(spark, "warehouse")
+    store_tables(spark, target, tables)
+    return spark.table(target.table(next(iter(tables))))
+
+
 def dim_products(spark: SparkSession, base: str) -> DataFrame:
-    return model.dim_products(_src(spark, base))
+    return _stored(spark, dim_products=model.dim_products(_src(spark, base)))
 
 
 def dim_orders(spark: SparkSession, base: str) -> DataFrame:
-    return model.dim_orders(_src(spark, base))
+    return _stored(spark, dim_orders=model.dim_orders(_src(spark, base)))
 
 
 def dim_customers(spark: SparkSession, base: str) -> DataFrame:
-    return model.dim_customers(_src(spark, base))
+    return _stored(spark, dim_customers=model.dim_customers(_src(spark, base)))
 
 
 def products_null(spark: SparkSession, base: str) -> DataFrame:
-    return model.products_null(_src(spark, base))
+    return _stored(spark, products_null=model.products_null(_src(spark, base)))
 
 
 def fato_sales(spark: SparkSession, base: str) -> DataFrame:
-    return model.fato_sales(_src(spark, base))
+    """The complete sales rows; the rejected ones are written beside them."""
+    fact, rejected = model.split_sales(model.materialize(model.sales_rows(_src(spark, base))))
+    return _stored(spark, fato_sales=fact, sales_null=rejected)
 
 
 def sales_null(spark: SparkSession, base: str) -> DataFrame:
-    return model.sales_null(_src(spark, base))
+    return _stored(spark, sales_null=model.sales_null(_src(spark, base)))
 
 
 def fato_payments(spark: SparkSession, base: str) -> DataFrame:
-    return model.fato_payments(_src(spark, base))
+    """The complete payments rows; the rejected ones are written beside them."""
+    fact, rejected = model.split_payments(model.materialize(model.payments_rows(_src(spark, base))))
+    return _stored(spark, fato_payments=fact, payments_null=rejected)
 
 
 def payments_null(spark: SparkSession, base: str) -> DataFrame:
-    return model.payments_null(_src(spark, base))
+    return _stored(spark, payments_null=model.payments_null(_src(spark, base)))
 
 
 # --- extended model ------------------------------------------------------------
@@ -106,7 +122,13 @@ def hex_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fato_sales_text_compat(spark: SparkSession, base: str) -> DataFrame:
-    return extensions.fato_sales_text_compat(_src(spark, base))
+    """The sales fact as a table of the relational target's types; a text beyond its width fails the write."""
+    target = _fresh_target(spark, "warehouse")
+    create_database(spark, target)
+    name = target.table("fato_sales_text")
+    spark.sql(f"CREATE TABLE {name} ({extensions.TEXT_COMPAT_COLUMNS}) USING parquet LOCATION '{target.root}/fato_sales_text'")
+    extensions.fato_sales_text_compat(_src(spark, base)).write.insertInto(name)
+    return spark.table(name)
 
 
 # --- analytics -----------------------------------------------------------------
@@ -232,7 +254,7 @@ def warehouse_validation_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
-    return orders.orders_upsert_latest(_src(spark, base))
+    return orders.upsert_orders(_src(spark, base), _fresh_target(spark, "orders"))
 
 
 def parse_purchase_time(spark: SparkSession, base: str) -> DataFrame:
@@ -327,11 +349,6 @@ def customer_rfm_segments(spark: SparkSession, base: str) -> DataFrame:
 # --- warehouse loads -------------------------------------------------------------
 
 
-def _fresh_target(spark: SparkSession, name: str) -> WarehouseTarget:
-    """A new warehouse folder under the checkpoint folder and its own catalog namespace."""
-    return WarehouseTarget(scratch_path(spark, name), database=f"mercato_{uuid.uuid4().hex[:12]}")
-
-
 def warehouse_create_tables(spark: SparkSession, base: str) -> DataFrame:
     """Create the namespace and the eight empty tables; list their declared columns."""
     target = _fresh_target(spark, "warehouse")

@@ -123,6 +123,15 @@ def hex_surrogate_keys(src: Sources) -> DataFrame:
     )
 
 
+#: Column types and text widths of the sales fact in the relational target.
+TEXT_COMPAT_COLUMNS = (
+    "sales_id varchar(33), order_id varchar(33), review_id varchar(33), customer_id varchar(33), "
+    "customer_unique_id varchar(33), product_id varchar(33), price decimal(10,2), freight_value decimal(10,2), "
+    "itens_per_order int, price_total decimal(10,2), freight_total decimal(10,2), paid_value decimal(10,2), "
+    "review_score varchar(10)"
+)
+
+
 def to_text_compat(fato_sales: DataFrame) -> DataFrame:
     """The sales fact in the relational target's declared types: ids and scores as text."""
     return fato_sales.select(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.parsing import parse_purchase_time
-from mercato.operators.dedup import distinct_rows, keep_first, keep_last
+from mercato.operators.dedup import distinct_rows, keep_first
 from mercato.plans import model
 from mercato.plans.model import WAREHOUSE_SQL_PRELUDE
 from mercato.plans.models import fit_for_scoring
+from mercato.plans.orders import current_orders
 from mercato.sources.tables import ORD, Sources
 
 SUM_TYPE = "decimal(20,2)"
@@ -148,7 +149,7 @@ def basket_product_pairs(src: Sources, min_orders: int = 2, block: int = PAIR_BL
 
 def review_score_by_delivery_delay(src: Sources) -> DataFrame:
     """Review scores by days delivered after (positive) or before the promised date."""
-    current = keep_last(src.shop_orders, ["order_id"]).filter(
+    current = current_orders(src, "order_delivered_customer_date", "order_estimated_delivery_date").filter(
         F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
     )
     delays = current.select(
@@ -171,7 +172,8 @@ def review_score_by_delivery_delay(src: Sources) -> DataFrame:
 
 def delivery_time_by_state(src: Sources) -> DataFrame:
     """Delivered orders, mean days to deliver and late share per customer state."""
-    current = keep_last(src.shop_orders, ["order_id"]).select(
+    columns = ("customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    current = current_orders(src, *columns).select(
         "order_id",
         "customer_id",
         parse_purchase_time("order_purchase_timestamp").alias("purchase_time"),
@@ -193,8 +195,9 @@ def delivery_time_by_state(src: Sources) -> DataFrame:
 
 def review_answer_time_by_month(src: Sources) -> DataFrame:
     """Survey answer speed and comment share per month the survey was sent."""
-    first = keep_first(src.order_reviews, ["review_id"])
-    commented = F.coalesce(F.col("review_comment_message").rlike(r"(?U)\S"), F.lit(False))
+    commented = F.coalesce(F.col("review_comment_message").rlike(r"(?U)\S"), F.lit(False)).alias("commented")
+    narrow = src.order_reviews.select("review_id", "review_creation_date", "review_answer_timestamp", commented, ORD)
+    first, commented = keep_first(narrow, ["review_id"]), F.col("commented")
     return first.groupBy(F.trunc(F.to_date("review_creation_date"), "month").alias("creation_month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg(_seconds_between("review_creation_date", "review_answer_timestamp") / 3600.0).alias("avg_answer_hours"),

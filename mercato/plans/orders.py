@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from mercato.functions.parsing import is_unparseable, parse_purchase_time
 from mercato.operators.dedup import keep_last
 from mercato.operators.ordered_scan import running_max_before
+from mercato.schemas import SOURCE_SCHEMAS
+from mercato.sources.catalog import WarehouseTarget, commit_version, create_database
 from mercato.sources.tables import ORD, Sources
 
 #: The four statuses the order-subset split stores separately.
@@ -42,14 +45,25 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, keys: Sequence[s
     return merged.select(*ORDER_COLUMNS, F.col("_v").getField(ORD).alias(ORD))
 
 
-def orders_upsert_latest(src: Sources) -> DataFrame:
-    """Current state of every order: its last row in file order, all eight columns unchanged."""
-    return merge_latest(None, src.shop_orders).select(*ORDER_COLUMNS)
+def upsert_orders(src: Sources, target: WarehouseTarget) -> DataFrame:
+    """Merge the order rows into the ``orders`` table of a warehouse; return its rows, one per order.
+
+    The merged rows are written as a new version before the table points at
+    them.  Merging the same rows again leaves the table's contents as they were.
+    """
+    spark, name = src.shop_orders.sparkSession, target.table("orders")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS["shop_orders"].fields)
+    create_database(spark, target)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {ORD} long) USING parquet LOCATION '{target.version_path('orders', 'none')}'")
+    path = target.version_path("orders", uuid.uuid4().hex)
+    merge_latest(spark.table(name), src.shop_orders).write.parquet(path)
+    commit_version(spark, target, "orders", path)
+    return spark.table(name).select(*ORDER_COLUMNS)
 
 
-def current_orders(src: Sources) -> DataFrame:
-    """Each order's last row in file order (with ``_ord``)."""
-    return keep_last(src.shop_orders, ["order_id"])
+def current_orders(src: Sources, *columns: str) -> DataFrame:
+    """``columns`` of each order's last row in file order (with ``order_id`` and ``_ord``); the scan reads no others."""
+    return keep_last(src.shop_orders, ["order_id"], columns)
 
 
 def conform_orders(src: Sources) -> tuple[DataFrame, DataFrame]:
@@ -105,13 +119,13 @@ def reviewed_orders(src: Sources) -> DataFrame:
 
 def orders_without_items(src: Sources) -> DataFrame:
     """Orders with no lines, with the status of their last row (anti-join)."""
-    current = current_orders(src).select("order_id", "order_status")
+    current = current_orders(src, "order_status").select("order_id", "order_status")
     return current.join(src.order_items.select("order_id"), "order_id", "left_anti")
 
 
 def order_status_counts(src: Sources) -> DataFrame:
     """Orders per current status; null is one group."""
-    return current_orders(src).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+    return current_orders(src, "order_status").groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def late_order_arrivals(src: Sources, allowance_hours: float = 24.0) -> DataFrame:

@@ -16,6 +16,7 @@ interrupted run resumes from it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,6 +68,19 @@ def table_properties(contract: TableContract) -> str:
     return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
 
 
+def create_database(spark: SparkSession, target: WarehouseTarget) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} LOCATION '{target.root}'")
+
+
+def create_table(spark: SparkSession, target: WarehouseTarget, name: str) -> None:
+    """Create one warehouse table, empty, if it is missing."""
+    contract = WAREHOUSE[name]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target.table(name)} ({table_ddl(contract)}) USING parquet "
+        f"LOCATION '{target.root.rstrip('/')}/{name}/empty' TBLPROPERTIES ({table_properties(contract)})"
+    )
+
+
 def create_tables(spark: SparkSession, target: WarehouseTarget) -> None:
     """Create the namespace and the eight tables (declared columns, keys as properties) if missing.
 
@@ -74,13 +88,20 @@ def create_tables(spark: SparkSession, target: WarehouseTarget) -> None:
     constraints, so keys and widths are recorded as table properties.  The
     validation gate enforces the keys before every load.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} LOCATION '{target.root}'")
+    create_database(spark, target)
     spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(target.log_path)
-    for name, contract in WAREHOUSE.items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {target.table(name)} ({table_ddl(contract)}) USING parquet "
-            f"LOCATION '{target.root.rstrip('/')}/{name}/empty' TBLPROPERTIES ({table_properties(contract)})"
-        )
+    for name in WAREHOUSE:
+        create_table(spark, target, name)
+
+
+def store_tables(spark: SparkSession, target: WarehouseTarget, tables: dict[str, DataFrame]) -> None:
+    """Write some of the warehouse tables, with their declared columns, in place of their earlier contents."""
+    create_database(spark, target)
+    run_id = uuid.uuid4().hex
+    for name, df in tables.items():
+        create_table(spark, target, name)
+        path, _ = write_version(df, target, name, run_id)
+        commit_version(spark, target, name, path)
 
 
 def describe_tables(spark: SparkSession, target: WarehouseTarget) -> DataFrame:

@@ -42,25 +42,39 @@ def csv_options(multiline: bool) -> dict[str, str]:
     }
 
 
-def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One headed CSV export (file or folder of parts) as a typed DataFrame."""
+def read_csv_source(spark: SparkSession, path: str, name: str, ordered: bool = False) -> DataFrame:
+    """One headed CSV export (file or folder of parts) as a typed DataFrame.
+
+    Spark deals out files by size.  With ``ordered``, partitions and the rows in
+    them follow the files by path and the rows by place, at the price of a shuffle.
+    """
     raw = spark.read.options(**csv_options(name in MULTILINE_SOURCES)).csv(path)
     schema = SOURCE_SCHEMAS[name]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+    if not ordered:
+        return raw.select(*typed)
+    # One task reads a block of a file from start to end, so the running number orders its rows.
+    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
+    placed = raw.select(*typed, *(column.alias(alias) for alias, column in place.items()))
+    return placed.repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
 
 
-def read_csv_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_sources(spark: SparkSession, folder: str, ordered: bool = False) -> dict[str, DataFrame]:
     """``<folder>/<name>.csv`` for each of the six sources."""
-    return {name: read_csv_source(spark, f"{folder.rstrip('/')}/{name}.csv", name) for name in SOURCE_NAMES}
+    return {name: read_csv_source(spark, f"{folder.rstrip('/')}/{name}.csv", name, ordered) for name in SOURCE_NAMES}
 
 
 def ingest_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load the six exports into typed parquet tables under ``out``; rows read per source."""
+    """Load the six exports into typed parquet tables under ``out``; rows read per source.
+
+    The tables keep the exports' row order, so ``load_sources`` on ``out`` gives
+    the builders the same first rows and running ids.
+    """
     frames = []
-    for name, df in read_csv_sources(spark, folder).items():
+    for name, df in read_csv_sources(spark, folder, ordered=True).items():
         path = f"{out.rstrip('/')}/{name}.parquet"
         df.write.mode("overwrite").parquet(path)
         frames.append(

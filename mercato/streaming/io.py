@@ -1,7 +1,8 @@
 """Stream sources and exactly-once sinks for the warehouse streams.
 
 Sources are parquet files landing in a folder (or a single file matched by a
-glob); ``maxFilesPerTrigger`` keeps micro-batches in arrival order.
+glob).  A micro-batch takes up to ``FILES_PER_BATCH`` of them, so a backlog is
+worked off in few batches of bounded size.
 
 Sinks are *changelogs*: each micro-batch writes its rows to
 ``<sink>/batch=<id>`` with ``overwrite``.  A batch replayed after a crash
@@ -22,16 +23,19 @@ from mercato.operators.dedup import keep_last
 from mercato.schemas import SOURCE_SCHEMAS
 
 
+FILES_PER_BATCH = 1000
+
+
 def source_glob(base: str, name: str) -> str:
     """A glob matching ``<base>/<name>.parquet``, whether a file or a folder of parts."""
     return f"{base.rstrip('/')}/{name}[.]parquet"
 
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the source ``name`` from ``base`` with its declared schema, oldest files first."""
     return (
         spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("basePath", base)
         .parquet(source_glob(base, name))
     )

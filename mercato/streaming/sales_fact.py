@@ -6,8 +6,8 @@ the union of the four streams.  Each micro-batch
 
 1. appends its rows to per-source *bronze* folders (``batch=<id>``, written
    with overwrite so a replayed batch replaces itself), with an ``_ord`` of
-   (batch id, row position in its file): arrival order, as the batch
-   builders' first-row rules expect;
+   (file path, row position in the file): the same order that the batch
+   builders' first-row rules use, whichever file lands first;
 2. collects the order ids it touched;
 3. rebuilds the sales rows of exactly those orders from all bronze rows seen
    so far, with the same builder as the batch fact, and writes them, split
@@ -34,11 +34,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from mercato.operators.quarantine import any_null
 from mercato.plans import model
 from mercato.schemas import SOURCE_SCHEMAS
-from mercato.sources.tables import ORD, ROW_BITS, Sources, read_source, source_path
-from mercato.streaming.io import read_changelog, read_stream
+from mercato.sources.tables import ORD, Sources, read_source, source_path
+from mercato.streaming.io import FILES_PER_BATCH, read_changelog, read_stream
 
 STREAMED = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
+#: A streamed row's place in its source.
+POSITION = T.StructType([T.StructField("file", T.StringType()), T.StructField("row", T.LongType())])
+
 FACT_COLUMNS = (
     "order_id",
     "product_id",
@@ -69,7 +72,7 @@ def _paths(out: str) -> dict[str, str]:
 
 def _bronze(spark: SparkSession, out: str, name: str) -> DataFrame:
     path = f"{_paths(out)['bronze']}/{name}"
-    schema = T.StructType(SOURCE_SCHEMAS[name].fields + [T.StructField(ORD, T.LongType())])
+    schema = T.StructType(SOURCE_SCHEMAS[name].fields + [T.StructField(ORD, POSITION)])
     with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     try:
         return spark.read.schema(with_batch).parquet(path).drop("batch")
@@ -79,25 +82,20 @@ def _bronze(spark: SparkSession, out: str, name: str) -> DataFrame:
         raise
 
 
-def sales_fact_writer(spark: SparkSession, base: str, tables_base: str, out: str) -> DataStreamWriter:
+def sales_fact_writer(spark: SparkSession, base: str, tables_base: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
     """The streaming query; ``base`` holds the four streamed sources, ``tables_base`` customers and products."""
     paths = _paths(out)
-    tagged = [
-        read_stream(spark, base, name).select(
-            "*", F.lit(name).alias("_source"), F.col("_metadata.row_index").alias("_row_index")
-        )
-        for name in STREAMED
-    ]
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    tagged = [read_stream(spark, base, name, files_per_batch).select("*", F.lit(name).alias("_source"), position.alias(ORD)) for name in STREAMED]
     unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     customers = read_source(spark, source_path(tables_base, "customers"), "customers")
     products = read_source(spark, source_path(tables_base, "products"), "products")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        position = F.shiftleft(F.lit(batch_id).cast("long"), ROW_BITS) + F.col("_row_index")
         for name in STREAMED:
             cols = [f.name for f in SOURCE_SCHEMAS[name].fields]
-            part = batch.filter(F.col("_source") == name).select(*cols, position.alias(ORD))
+            part = batch.filter(F.col("_source") == name).select(*cols, ORD)
             part.write.mode("overwrite").parquet(f"{paths['bronze']}/{name}/batch={batch_id}")
         touched = batch.select("order_id").distinct()
         touched.write.mode("overwrite").parquet(f"{paths['touched']}/batch={batch_id}")

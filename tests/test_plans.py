@@ -5,11 +5,26 @@ import re
 import pytest
 
 from mercato import jobs
+from mercato.plans import model
+from mercato.sources.tables import load_sources
+
+
+def fato_sales(spark, base):
+    return model.fato_sales(load_sources(spark, base))
+
+
+def fato_payments(spark, base):
+    return model.fato_payments(load_sources(spark, base))
+
+
+def dim_customers(spark, base):
+    return model.dim_customers(load_sources(spark, base))
+
 
 JOBS = [
-    jobs.fato_sales,
-    jobs.fato_payments,
-    jobs.dim_customers,
+    fato_sales,
+    fato_payments,
+    dim_customers,
     jobs.sales_by_state,
     jobs.sales_state_category_rollup,
     jobs.top_products_by_category,
@@ -37,16 +52,21 @@ def test_lookup_filter_reaches_the_scan(spark, sf001):
 
 
 def test_dimension_scan_reads_two_columns(spark, sf001):
-    plan = jobs.dim_products(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = model.dim_products(load_sources(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas == ["struct<product_id:string,product_category_name:string,_tmp_metadata_row_index:bigint>"]
 
 
+def test_status_counts_read_two_columns(spark, sf001):
+    plan = jobs.order_status_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<order_id:string,order_status:string,_tmp_metadata_row_index:bigint>"]
+
+
 def test_broadcasts_are_bounded_tables(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = executed_plan(jobs.fato_sales(spark, sf001))
+        plan = executed_plan(fato_sales(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

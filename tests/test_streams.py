@@ -107,9 +107,9 @@ def test_sales_fact_stream_equals_batch(spark, sf001, parts, tmp_path):
     out = str(tmp_path / "out")
     names = ["shop_orders", "order_items", "order_payments", "order_reviews"]
     land(spark, parts, landing, names + ["customers", "products"], PARTS)
-    # reviews and payments first, orders and lines later: parts arrive out of step
+    # reviews, payments and the last part of orders and lines first, their earlier parts later
     for name in ("shop_orders", "order_items"):
-        for i in (1, 2):
+        for i in (0, 1):
             os.remove(os.path.join(landing, f"{name}.parquet", f"part-{i:03d}.parquet"))
     sales_stream.run(sales_stream.sales_fact_writer(spark, landing, landing, out), out)
     land(spark, parts, landing, ["shop_orders", "order_items"], PARTS)
