@@ -38,8 +38,10 @@ WIDTH = 5
 PERCENT = 80
 #: Shingles gathered by a task before it packs them into blocks.
 BLOCK_SHINGLES = 1 << 21
-#: Blocks of one hash range that are looked up by one task.
-BLOCKS_PER_LOOKUP = 64
+#: Bytes of text for each hash range, so that the shingles of a range fit one task.
+RANGE_BYTES = 1 << 25
+#: Shingles of one range that one task looks up; a range with more, as a very common shingle makes it, is split by block.
+LOOKUP_SHINGLES = 1 << 24
 #: Shingles of a page of a cluster.
 PAGE_SHINGLES = 1 << 21
 GROUPS = 64
@@ -48,7 +50,7 @@ _SETS = "row long, key long, n long, block long, place int, range int, places bi
 
 
 def _read_sets(ranges: int):
-    """Texts to sets: one row per document, and one row per block and hash range.
+    """Texts to sets: one row per document, and one row of ``n`` shingles per block and hash range.
 
     ``places`` tells the sets of a block apart; kept as steps, it compresses to little.
     """
@@ -56,7 +58,7 @@ def _read_sets(ranges: int):
     def pack(block: int, sets: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(sets)
         place = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
-        part = ((every >> np.uint64(32)) % np.uint64(ranges)).astype(np.uint16)
+        part = ((every >> np.uint64(32)) % np.uint64(ranges)).astype(np.min_scalar_type(ranges - 1))
         order = np.argsort(part, kind="stable")
         low, place, part = every[order].astype(np.uint32), place[order], part[order]
         found = np.unique(part)
@@ -64,6 +66,7 @@ def _read_sets(ranges: int):
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
         return _batch(
             len(spans),
+            n=np.diff(cuts),
             block=np.full(len(spans), block),
             range=found.astype(np.int32),
             places=[np.diff(place[a:b], prepend=place.dtype.type(0)).tobytes() for a, b in spans],
@@ -150,6 +153,11 @@ def _shared_hashes(table: pa.Table) -> pa.Table:
     )
 
 
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale from 0 to 255: as they are up to 64, then 16 steps for each doubling."""
+    return np.minimum(np.where(counts < 64, counts, 64 + 16 * np.log2(np.maximum(counts, 64) / 64)), 255).astype(np.int64)
+
+
 def _look_up(blocks: pa.Table, shared: pa.Table) -> pa.Table:
     """The shared shingles of some blocks of one range.
 
@@ -159,8 +167,8 @@ def _look_up(blocks: pa.Table, shared: pa.Table) -> pa.Table:
     out: list[tuple[int, bytes, bytes]] = []
     values = np.frombuffer(b"".join(shared.column("hashes").to_pylist()), np.uint32)
     if len(values):
-        counts = np.frombuffer(shared.column("counts")[0].as_py(), np.uint16).astype(np.int64)
-        codes = counts << 48 | shared.column("range")[0].as_py() << 32 | values.astype(np.int64)
+        counts = np.frombuffer(shared.column("counts")[0].as_py(), np.uint16)
+        codes = _rarity(counts) << 55 | shared.column("range")[0].as_py() << 32 | values.astype(np.int64)
         for block, places, hashes in zip(*(blocks.column(c).to_pylist() for c in ("block", "places", "hashes")), strict=True):
             own = np.frombuffer(hashes, np.uint32)
             at = np.minimum(np.searchsorted(values, own), len(values) - 1)
@@ -252,19 +260,27 @@ def _link_page_pair(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _links(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Edges (a, b) between keys of different sets that connect all linked sets."""
-    documents = sets.where("row is not null and n > 0").select("key", "n", "block", "place")
+def _links(sets: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges (a, b) between keys of different sets that connect all linked sets.
+
+    Removes the table ``sets``, the largest one, as soon as it has been read.
+    """
+    documents = documents.where("n > 0").select("key", "n", "block", "place")
     blocks = sets.where("range is not null").select("range", "block", "places", "hashes")
-    lookups = blocks.select(F.countDistinct("block")).first()[0] // BLOCKS_PER_LOOKUP + 1
+    crowded = (
+        sets.where("range is not null").groupBy("range").agg(F.ceil(F.sum("n") / LOOKUP_SHINGLES).cast("int").alias("lookups")).where("lookups > 1")
+    )
+    crowded = F.broadcast(scratch.save(crowded, "crowded"))  # a minority of the ranges, as these follow the size of the texts
+    lookups = F.coalesce("lookups", F.lit(1))
     shared = (
         blocks.select("range", "hashes")
         .mapInArrow(_count_in_block, "range int, hashes binary, counts binary")
         .groupBy("range")
         .applyInArrow(_shared_hashes, "range int, hashes binary, counts binary")
-        .withColumn("lookup", F.explode(F.sequence(F.lit(0), F.lit(lookups - 1))))
+        .join(crowded, "range", "left")
+        .select("range", "hashes", "counts", F.explode(F.sequence(F.lit(0), lookups - 1)).alias("lookup"))
     )
-    blocks = blocks.withColumn("lookup", F.pmod(F.hash("block"), F.lit(lookups)))
+    blocks = blocks.join(crowded, "range", "left").select("range", "block", "places", "hashes", F.pmod(F.hash("block"), lookups).alias("lookup"))
     found = (
         blocks.groupBy("range", "lookup")
         .cogroup(shared.groupBy("range", "lookup"))
@@ -272,11 +288,13 @@ def _links(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
     profiles = found.groupBy("block").cogroup(documents.distinct().groupBy("block")).applyInArrow(_profiles, "key long, n long, codes array<long>")
     profiles = scratch.save(profiles.groupBy("key").agg(F.first("n").alias("n"), F.first("codes").alias("codes")), "profiles")
+    scratch.drop(sets)
     needed = F.ceil(F.col("n") * PERCENT / 100)
     rare = F.slice("codes", 1, (F.size("codes") - needed + 1).cast("int"))
     meetings = scratch.save(profiles.select("key", F.explode(rare).alias("code")), "meetings")
     hubs = meetings.groupBy("code").agg(F.min("key").alias("b"), F.max("key").alias("high")).where("b != high")
     clusters = connected_components(meetings.join(hubs, "code").select(F.col("key").alias("a"), "b"), scratch)
+    scratch.drop(meetings)
     members = profiles.join(clusters.withColumnRenamed("node", "key"), "key")
     pages = members.groupBy("component").agg(F.ceil(F.sum(F.size("codes")) / PAGE_SHINGLES).cast("int").alias("pages"))
     page, other = F.col("page"), F.col("other")
@@ -301,13 +319,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     Other columns of ``docs`` are not read.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     source = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "row")
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    ranges = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES), 1 << 23)
     sets = scratch.save(source.select("row", "text").mapInArrow(_read_sets(ranges), _SETS), "sets")
-    groups = scratch.save(connected_components(_links(sets, scratch), scratch), "groups")
+    keys = scratch.save(sets.where("row is not null").select("row", "key", "n", "block", "place"), "keys")
+    groups = scratch.save(connected_components(_links(sets, keys, scratch), scratch), "groups")
     ids = source.select("row", "doc_id")
     documents = scratch.save(
-        sets.where("row is not null").select("row", "n", "key").join(ids, "row")
+        keys.select("row", "n", "key").join(ids, "row")
         .join(groups.withColumnRenamed("node", "key"), "key", "left")
         .select("row", "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("component")),
         "documents",
