@@ -235,7 +235,7 @@ def customer_rfm_segments(src: Sources, k: int = 4, seed: int = 7) -> DataFrame:
     sales = model.sales_clean(src)
     per_order = sales.groupBy("customer_unique_id", "order_id", "customer_id").agg(F.max("paid_value").alias("_paid"))
     times = orders_with_purchase_time(src).select("order_id", "purchase_time")
-    rows = per_order.join(times, "order_id", "left")
+    rows = model.materialize(per_order.join(times, "order_id", "left"))
     latest = rows.agg(F.max("purchase_time")).first()[0]
     people = rows.groupBy("customer_unique_id").agg(
         F.max("purchase_time").alias("_last"),
@@ -243,9 +243,10 @@ def customer_rfm_segments(src: Sources, k: int = 4, seed: int = 7) -> DataFrame:
         F.sum("_paid").cast(SUM_TYPE).alias("monetary"),
     )
     people = people.withColumn("recency_days", F.datediff(F.to_date(F.lit(latest)), F.to_date("_last"))).drop("_last")
-    scored = people
-    for measure, higher_is_better in (("recency_days", False), ("frequency", True), ("monetary", True)):
-        cuts = people.approxQuantile(measure, [0.2, 0.4, 0.6, 0.8], 0.01)
+    scored = people = model.materialize(people)
+    measures = {"recency_days": False, "frequency": True, "monetary": True}
+    quintiles = people.approxQuantile(list(measures), [0.2, 0.4, 0.6, 0.8], 0.01)
+    for (measure, higher_is_better), cuts in zip(measures.items(), quintiles, strict=True):
         score = F.lit(1)
         for cut in cuts:
             score = score + F.when(F.col(measure).cast("double") > F.lit(float(cut)), 1).otherwise(0)

@@ -1,8 +1,8 @@
 """Predictive models trained and scored with Spark ML.
 
 Features are built with DataFrame aggregations per order (lines, payments,
-delivery timing) and joined on the order id; training and scoring run on the
-executors.  Holdout rows are chosen by a rule on the id (its last hex
+delivery timing) and joined on the order id, then written once, as scaling,
+fitting and scoring each read them; training and scoring run on the executors.  Holdout rows are chosen by a rule on the id (its last hex
 character), so the split is the same on every run and never depends on
 partitioning.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.parsing import parse_purchase_time
 from mercato.operators.dedup import distinct_rows, keep_first, keep_last
+from mercato.plans.model import materialize
 from mercato.session import scratch_path
 from mercato.sources.tables import ORD, Sources
 
@@ -130,7 +131,7 @@ def review_score_model(src: Sources) -> DataFrame:
     reviews = src.order_reviews.filter(F.col("review_score").isNotNull()).select(
         "review_id", "order_id", (F.col("review_score") >= 4).cast("int").alias("label")
     )
-    examples = reviews.join(order_features(src), "order_id", "left").fillna(0.0, subset=FEATURES)
+    examples = materialize(reviews.join(order_features(src), "order_id", "left").fillna(0.0, subset=FEATURES))
     model = fit_for_scoring(_classifier(FEATURES), examples.filter(~is_holdout("order_id")))
     scored = model.transform(examples.filter(is_holdout("order_id")))
     return scored.select(
@@ -155,8 +156,8 @@ def repurchase_propensity_model(src: Sources) -> DataFrame:
         order_col="_rank",
     )
     counts = orders.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("_orders"))
-    examples = first.join(counts, "customer_unique_id").withColumn(
-        "label", (F.col("_orders") > 1).cast("int")
+    examples = materialize(
+        first.join(counts, "customer_unique_id").withColumn("label", (F.col("_orders") > 1).cast("int"))
     )
     features = FEATURES + ["review_score"]
     model = fit_for_scoring(_classifier(features), examples.filter(~is_holdout("customer_unique_id")))

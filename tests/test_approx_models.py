@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from mercato.operators.dedup import keep_first
-from mercato.plans import approx, models
+from mercato.plans import approx, insights, models
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.tables import ORD, load_sources
 
@@ -84,3 +84,23 @@ def test_review_model_ranks_better_than_chance(src):
     assert scored.filter((F.col("p_good") < 0) | (F.col("p_good") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_good", labelCol="label").evaluate(scored)
     assert auc > 0.5
+
+
+def test_repurchase_model_scores_every_held_out_person(src):
+    scored = models.repurchase_propensity_model(src).collect()
+    assert scored and len({r.customer_unique_id for r in scored}) == len(scored)
+    assert all(r.customer_unique_id[-1] in "01" and 0 <= r.p_repurchase <= 1 for r in scored)
+    later = {r.customer_unique_id for r in insights.repeat_customers(src).collect()}
+    assert {r.customer_unique_id for r in scored if r.label} <= later
+
+
+def test_rfm_scores_follow_their_measures(src):
+    people = insights.customer_rfm_segments(src).collect()
+    sales = Warehouse(src).sales
+    assert len(people) == sales.select("customer_unique_id").distinct().count()
+    assert min(r.recency_days for r in people if r.recency_days is not None) == 0
+    assert len({r.segment for r in people}) <= 4
+    for measure, score, sign in (("recency_days", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)):
+        ranked = sorted((sign * r[measure], r[score]) for r in people if r[measure] is not None)
+        assert all(1 <= s <= 5 for _, s in ranked)
+        assert [s for _, s in ranked] == sorted(s for _, s in ranked)
