@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mercato.llm import near_duplicates
 from mercato.llm.chat import canonical_turns, format_chats, parse, render
 from mercato.llm.merkle import edited_paragraphs, fingerprint, likeness
 from mercato.llm.mixing import mix_sources
@@ -16,7 +18,10 @@ from mercato.llm.toxicity import maximal_segments, score_toxicity, train_toxicit
 from tests.llm.corpus import documents, prose
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("lookup_shingles", [near_duplicates.LOOKUP_SHINGLES, 100])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, lookup_shingles):
+    """Also where every hash range is crowded, so that several tasks look up its shingles."""
+    monkeypatch.setattr(near_duplicates, "LOOKUP_SHINGLES", lookup_shingles)
     draw, rows = random.Random(5), []
     for i in range(120):
         words = prose(i // 6, 60).split()
