@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import WORD, Scratch, columns_of, free_name, numbered
+from mercato.llm.tables import WORD, Scratch, columns_of, free_name, numbered, stored
 
 #: Documents that one chunk pairs, on average, and leftovers that meet in a node of the tree.
 CHUNK, FAN_IN = 1 << 16, 256
@@ -131,8 +131,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, text: str = "
     """
     scratch = Scratch(docs.sparkSession)
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), size.alias("size")), "row")
-    rows = scratch.save(rows, "sizes")
+    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), size.alias("size")), scratch)
+    rows = scratch.save(numbered(rows, "row"), "sizes")
     sizes = scratch.save(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("row").alias("documents")), "sources")
     targets = scratch.save(source_targets(sizes, cyclic_weights(sizes) if weights is None else weights), "targets").withColumnRenamed("source", "_of")
     same = F.col("source").eqNullSafe(F.col("_of"))
@@ -162,6 +162,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, text: str = "
 
 def take_mix(docs: DataFrame, weights: DataFrame | None = None, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with every document as often as the mix takes it."""
+    docs = stored(docs, Scratch(docs.sparkSession))
     row, copies = free_name(docs, "row"), free_name(docs, "copies")
     taken = mix_sources(docs, weights, text, source, doc_id).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
     return numbered(docs, row).join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*columns_of(docs))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
-from mercato.llm.tables import Scratch, columns_of, free_name, numbered
+from mercato.llm.tables import Scratch, columns_of, free_name, numbered, stored
 from mercato.llm.wordhash import find_words, mix, shingles, small_batches
 
 WIDTH = 5
@@ -319,8 +319,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     Other columns of ``docs`` are not read.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    source = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "row")
-    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    texts = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), scratch)
+    source = numbered(texts, "row")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES), 1 << 23)
     sets = scratch.save(source.select("row", "text").mapInArrow(_read_sets(ranges), _SETS), "sets")
     keys = scratch.save(sets.where("row is not null").select("row", "key", "n", "block", "place"), "keys")
@@ -346,6 +347,7 @@ def keep_one_per_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     Documents without words have no duplicates and all stay.
     """
+    docs = stored(docs, Scratch(docs.sparkSession))
     groups = near_duplicate_groups(docs, text, doc_id)
     row = free_name(docs, "row")
     others = groups.where("row != first_row").select(F.col("row").alias(row))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import Scratch, columns_of, free_name, numbered
+from mercato.llm.tables import Scratch, columns_of, free_name, numbered, stored
 
 #: Characters of the shortest run that counts as a copy.
 LEAST_CHARS = 20
@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     scratch = Scratch(docs.sparkSession)
     lines = (
-        numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "row")
+        numbered(stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), scratch), "row")
         .select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .select("row", "doc_id", "line", F.xxhash64("text").alias("rank"), F.hash("text").alias("check"), F.length("text").alias("chars"))
     )
@@ -68,6 +68,7 @@ def delete_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     empty where nothing was deleted; such texts, null and empty ones among them,
     are as they were.  A text of copies alone becomes empty.
     """
+    docs = stored(docs, Scratch(docs.sparkSession))
     row, deleted = free_name(docs, "row"), free_name(docs, "deleted_lines")
     found = repeated_lines(docs, text, doc_id, least_chars).select(F.col("row").alias(row), F.col("lines").alias(deleted))
     lines = F.split(F.col(text), "\n")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import Scratch, numbered
+from mercato.llm.tables import Scratch, numbered, stored
 from mercato.llm.wordhash import find_words, shingles, small_batches
 
 #: Words of the shortest passage; words compared by sorting; positions of which one is kept.
@@ -85,7 +85,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     50 words, null ones among them, have no passage.  Other columns are not read.
     """
     scratch, kind = Scratch(docs.sparkSession), "doc_id long, row long, word int, key long"
-    source = numbered(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")), "row")
+    source = numbered(stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")), scratch), "row")
     suffixes = scratch.save(source.mapInArrow(_suffixes, "row long, word int, key long"), "suffixes")
     shared = suffixes.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select("key")
     places = suffixes.join(shared, "key").groupBy("row").agg(F.collect_list("word").alias("places"))

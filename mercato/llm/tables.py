@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import scratch_path
+from mercato.sources.tables import ROW_BITS
 
 #: A word: a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,15 +53,32 @@ class Scratch:
             fs.delete(target, True)
 
 
-def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
-    """Add a row number that is unique, though not dense.
+def stored(df: DataFrame, scratch: Scratch) -> DataFrame:
+    """``df`` as rows of Parquet files, which ``numbered`` needs: itself if it only selects from such files, else written once."""
+    plan = df._jdf.queryExecution().analyzed()
+    fixed = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if fixed and plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet":
+        return df
+    return scratch.save(df, "rows")
 
-    The number follows the row's place in the input, so that every evaluation
-    gives the same one as long as the input is a stored table.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id())
 
+def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Add a row number that is unique, though not dense, to a table that ``stored`` returned.
 
+    The number is made of the rank of the row's file, by path, and the row's
+    place in that file.  So every evaluation gives the same one, however the
+    files are split between tasks.
+    """
+    place = df.metadataColumn("_metadata")
+    if len(df.inputFiles()) <= 1:
+        return df.withColumn(name, place["row_index"])
+    path, file = free_name(df, "path"), free_name(df, "file")
+    files = df.select(place["file_path"].alias(path)).agg(F.sort_array(F.collect_set(path)).alias(path)).select(F.posexplode(path).alias(file, path))
+    rows = df.select("*", place["row_index"].alias(name), place["file_path"].alias(path))
+    number = F.shiftleft(F.col(file).cast("long"), ROW_BITS) + F.col(name)
+    return rows.join(F.broadcast(files), path).select(*columns_of(df), number.alias(name))
 
 
 def free_name(df: DataFrame, name: str) -> str:
