@@ -1,17 +1,20 @@
 """Toxic passages: maximum-scoring segments over word log-odds.
 
-Training compares how many toxic and how many clean texts hold a token.  Tokens
-are words and, as insults are inflected, the first letters of words.  Dirichlet
-priors in proportion to each token's overall frequency steady the log-odds: a
-strong one while tokens are chosen, so that rare ones have to prove themselves,
-and a weak one for the scores of those chosen.  Tokens with high log-odds that
-are significant, next to the clearest token too, form the lexicon.  A word has
-the score of its best token; words without any share one slightly negative score.
+Training compares toxic with clean texts by their tokens: words and, as insults
+are inflected, the first letters of words.  How many texts hold a token decides
+whether it is significant, so that a word repeated in a single text isn't.  How
+often it is used gives its score, so that an insult which clean texts hold now
+and then still counts where it is repeated.  Dirichlet priors in proportion to
+each token's overall frequency steady the log-odds: a strong one while tokens are
+chosen, so that rare ones have to prove themselves, and a weak one for scores.
+Tokens with high scores that are significant, next to the clearest token too,
+form the lexicon.  A word has the score of its best token; words without any
+share one slightly negative score.
 
 Scoring runs once over a text and finds every maximal-scoring segment.  As the
 scores are log-likelihood ratios, the number of segments of score S or more in
 a clean text of n words is about ``rate * n * exp(-S)`` (extreme-value theory
-for local scores), where ``rate`` is the share of lexicon tokens in toxic texts.
+for local scores), where ``rate`` is the number of lexicon tokens per word of toxic texts.
 The chance of the observed segments in clean text, weighed against the share of
 toxic texts, gives the score of the whole text.
 """
@@ -38,11 +41,12 @@ BEGINNINGS = (3, 4, 5, 6, 7)
 CHOICE_PRIOR, SCORE_PRIOR = 0.1, 0.01
 #: Standard errors by which a lexicon token's log-odds exceed zero, at least and as a share of the largest.
 LEAST_Z, LEAST_SHARE = 3.5, 0.25
-#: Smallest log-odds in the lexicon: 90 times as frequent in toxic texts.
-LEAST_SCORE = 4.5
+#: Smallest log-odds in the lexicon: used 20 times as often in toxic texts.
+LEAST_SCORE = 3.0
 #: Largest number of lexicon tokens, by significance.
 LEXICON = 10_000
 
+COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses", "toxic_words")
 PASSAGES = "array<struct<first_word:int,words:int,score:double>>"
 
 
@@ -71,20 +75,27 @@ def _tokens(found: Words) -> list[np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold a token, its uses, and its uses as a whole word."""
     for batch in small_batches(batches, "text"):
         found = find_words(batch.column("text"), NOT_LETTER)
-        tokens = _tokens(found)
-        text, tokens = np.tile(found.text, len(tokens)), np.concatenate(tokens)
-        order = np.lexsort((tokens, text))
-        tokens, text = tokens[order], text[order]
-        once = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (text[1:] != text[:-1])])[: len(tokens)]
-        tokens, text = tokens[once], text[once]
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[text].astype(np.int64)
-        values, at = np.unique(tokens, return_inverse=True)
-        bad = np.bincount(at, toxic, len(values)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values.view(np.int64)), pa.array(bad), pa.array(np.bincount(at, minlength=len(values)) - bad)], names=["token", "toxic", "clean"]
-        )
+        words, *beginnings = _tokens(found)
+        new = np.concatenate([np.ones(len(words), bool), *(b != words for b in beginnings)])  # a short word is its own beginning
+        text = np.tile(found.text, 1 + len(beginnings))[new]
+        values, at = np.unique(np.concatenate([words, *beginnings])[new], return_inverse=True)
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
+        held, holder = np.divmod(np.unique(at * batch.num_rows + text), batch.num_rows)
+
+        def count(tokens: np.ndarray, weights: np.ndarray, n: int = len(values)) -> np.ndarray:
+            return np.bincount(tokens, weights, n).astype(np.int64)
+
+        columns = {
+            "toxic": count(held, toxic[holder]),
+            "clean": count(held, 1 - toxic[holder]),
+            "toxic_uses": count(at, toxic[text]),
+            "clean_uses": count(at, 1 - toxic[text]),
+            "toxic_words": count(at[: len(words)], toxic[found.text]),
+        }
+        yield pa.RecordBatch.from_pydict({"token": values.view(np.int64), **columns})
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ToxicityModel:
@@ -99,27 +110,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).where("text is not null")
     counts = (
         texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-        .mapInArrow(_count_tokens, "token long, toxic long, clean long")
-        .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .mapInArrow(_count_tokens, "token long, " + ", ".join(f"{c} long" for c in COUNTS))
+        .groupBy("token").agg(*(F.sum(c).alias(c) for c in COUNTS))
     )
     share = chosen.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
+    total = counts.agg(*(F.sum(c).alias(c) for c in COUNTS)).first()
+    if not total["toxic"] or not total["clean"]:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.0, share)
 
-    def log_odds(prior: float):
-        weight, own = prior * (toxic + clean), prior * (F.col("toxic") + F.col("clean"))
-        bad, good = F.col("toxic") + own, F.col("clean") + own
-        return F.log(bad / (toxic + weight)) - F.log(good / (clean + weight)), F.sqrt(1 / bad + 1 / good)
+    def log_odds(prior: float, toxic: str, clean: str):
+        weight, own = prior * (total[toxic] + total[clean]), prior * (F.col(toxic) + F.col(clean))
+        bad, good = F.col(toxic) + own, F.col(clean) + own
+        return F.log(bad / (total[toxic] + weight)) - F.log(good / (total[clean] + weight)), F.sqrt(1 / bad + 1 / good)
 
-    odds, error = log_odds(CHOICE_PRIOR)
-    ranked = counts.select("token", "toxic", (odds / error).alias("z"), log_odds(SCORE_PRIOR)[0].alias("score"))
+    odds, error = log_odds(CHOICE_PRIOR, "toxic", "clean")
+    ranked = counts.select("token", "toxic_uses", (odds / error).alias("z"), log_odds(SCORE_PRIOR, "toxic_uses", "clean_uses")[0].alias("score"))
     lexicon = ranked.where((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_SCORE)).orderBy(F.desc("z"), "token").limit(LEXICON).toPandas()
     lexicon = lexicon[lexicon["z"] >= LEAST_SHARE * lexicon["z"].max()]
     hashes = lexicon["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    rate = float(lexicon["toxic"].sum()) / toxic
-    return ToxicityModel(hashes[order], lexicon["score"].to_numpy(float)[order], math.log1p(-min(rate, 0.5)), rate, share)
+    rate = min(float(lexicon["toxic_uses"].sum()) / total["toxic_words"], 0.5)
+    return ToxicityModel(hashes[order], lexicon["score"].to_numpy(float)[order], math.log1p(-rate), rate, share)
 
 
 def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> list[tuple[int, int, float]]:

@@ -59,6 +59,21 @@ def test_toxic_words_are_learned(spark):
     assert np.mean([(r[name].score >= 0.5) == (r.doc_id % 4 == 0) for r in held_out]) > 0.95
 
 
+def test_repeated_stems_are_toxic_though_clean_texts_hold_them(spark):
+    """Made-up insults: one stem with many endings, five times in toxic texts and once in every tenth clean one."""
+    draw, texts = random.Random(7), []
+    for i in range(800):
+        words = prose(i, 80).split()
+        for at in draw.sample(range(80), 5 if i % 8 == 0 else int(draw.random() < 0.1)):
+            words[at] = "zorgish" + "".join(draw.choices("aeiou", k=3))
+        texts.append((i, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    scored, name = score_toxicity(docs, train_toxicity(docs, labels))
+    found = [(r.doc_id % 8 == 0, r[name].score >= 0.5) for r in scored.where("doc_id >= 600").collect()]
+    assert np.mean([p for t, p in found if t]) > 0.9 and np.mean([p for t, p in found if not t]) < 0.05
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(i, 5 + i % 90), None, f"s{i % 3}", 0, 0, None, None, None) for i in range(600)]
     mixed = mix_sources(documents(spark, rows))
