@@ -14,6 +14,7 @@ from mercato.llm.merkle import edited_paragraphs, fingerprint, likeness
 from mercato.llm.mixing import mix_sources
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.packing import plan_fillings
+from mercato.llm.repeated_lines import delete_repeated_lines
 from mercato.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, prose
 
@@ -39,6 +40,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, lookup_shingles):
     assert len(set(group.values())) < 100
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Runs of any number of lines, most of them shorter than a copy has to be."""
+    draw = random.Random(11)
+    menu = ["", "tea", "cocoa", "lemonade", "apple juice", "a pot of coffee with milk"]
+    texts = [["seven_a", "seven_b", "seven_c"], ["new", "seven_a", "seven_b", "seven_c"], *([draw.choice(menu) for _ in range(draw.randint(1, 9))] for _ in range(40))]
+    first, expected = {}, {}
+    runs = [(i, a, b) for i, t in enumerate(texts) for a in range(len(t)) for b in range(a + 1, len(t) + 1)]
+    for i, a, b in runs:
+        run = tuple(texts[i][a:b])
+        if first.setdefault(run, (i, a)) != (i, a) and sum(map(len, run)) >= 20:
+            expected.setdefault(i, set()).update(range(a, b))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    shorter, deleted = delete_repeated_lines(docs)
+    assert {r.doc_id: set(r[deleted]) for r in shorter.collect() if r[deleted]} == expected
+    assert expected[1] == {1, 2, 3}
+
+
 def test_segments_have_the_highest_score():
     draw = random.Random(3)
     for _ in range(200):
