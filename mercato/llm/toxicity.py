@@ -157,13 +157,28 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> li
     return [(start, end - start, after - before) for start, end, before, after in found]
 
 
+def chance_of(least: int, expected: float) -> float:
+    """Chance that a Poisson variable with mean ``expected`` is ``least``, one or more, or greater."""
+    if expected <= 0:
+        return 0.0
+    above = least > expected
+    k = least if above else least - 1
+    log_term = k * math.log(expected) - expected - math.lgamma(k + 1)
+    total = term = 1.0
+    while term > 1e-16 * total and (above or k > 0):
+        k, term = (k + 1, term * expected / (k + 1)) if above else (k - 1, term * k / expected)
+        total += term
+    tail = math.exp(log_term + math.log(total))
+    return tail if above else 1.0 - tail
+
+
 def text_score(model: ToxicityModel, n_words: int, segments: list[tuple[int, int, float]]) -> float:
     """Probability that a text with these segments is toxic."""
     chance = 1.0
-    for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True)[:20], 1):
-        expected = model.rate * n_words * math.exp(-score)
-        fewer = sum(math.exp(-expected) * expected**k / math.factorial(k) for k in range(r))
-        chance = min(chance, max(1.0 - fewer, 1e-12))
+    for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True), 1):
+        chance = min(chance, max(chance_of(r, model.rate * n_words * math.exp(-score)), 1e-12))
+        if chance == 1e-12:
+            break
     return model.prior / (model.prior + (1 - model.prior) * chance) if model.prior else 0.0
 
 

@@ -15,7 +15,7 @@ from mercato.llm.mixing import mix_sources
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.packing import plan_fillings
 from mercato.llm.repeated_lines import delete_repeated_lines
-from mercato.llm.toxicity import maximal_segments, score_toxicity, train_toxicity
+from mercato.llm.toxicity import ToxicityModel, maximal_segments, score_toxicity, text_score, train_toxicity
 from tests.llm.corpus import documents, prose
 
 
@@ -68,6 +68,13 @@ def test_segments_have_the_highest_score():
         assert all(abs(sum(scores[a : a + n]) - s) < 1e-9 for a, n, s in found)
 
 
+def test_many_weak_segments_make_a_long_text_toxic():
+    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.05, 0.1)
+    assert text_score(model, 150_000, [(600 * i, 1, 4.6) for i in range(250)]) > 0.99
+    assert text_score(model, 150_000, [(3000 * i, 1, 4.6) for i in range(50)]) < 0.2
+    assert text_score(model, 10_000_000, [(i, 1, 4.6) for i in range(5000)]) < 0.2
+
+
 def test_toxic_words_are_learned(spark):
     texts = [(i, prose(i, 50) + (" you zorgish fool" if i % 4 == 0 else "")) for i in range(400)]  # made-up insults
     docs = spark.createDataFrame(texts, "doc_id long, text string")
