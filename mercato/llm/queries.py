@@ -11,6 +11,7 @@ from mercato.llm.language import predict_language, train_languages
 from mercato.llm.mixing import mix_sources
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.packing import pack_documents
+from mercato.llm.personal_data import KINDS, find_personal_data
 from mercato.llm.repeated_lines import delete_repeated_lines
 from mercato.llm.repeated_passages import repeated_passages as find_repeated_passages
 from mercato.llm.search import top_documents
@@ -79,3 +80,15 @@ def search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return find_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document has personal data: by the fixed rules alone, and with what they taught.
+
+    Spans are written as kind:start:end, joined by commas.
+    """
+    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    names = F.array(*[F.lit(kind) for kind in KINDS])
+    written = lambda spans: F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.concat("base", "learned")).alias("spans"), F.size("learned").alias("n_learned"))
