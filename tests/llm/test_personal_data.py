@@ -3,6 +3,7 @@
 All names, numbers and addresses are made up for these tests.
 """
 
+import hashlib
 import random
 import re
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mercato.llm.personal_data import KINDS, digits_of, find_personal_data, has_check_digit, rule_spans
+from mercato.llm.queries import personal_data
 from tests.llm.corpus import documents, odd_rows, prose
 
 PLAIN = {
@@ -70,3 +72,13 @@ def test_odd_rows(spark):
     found = find_personal_data(docs).collect()
     assert len(found) == docs.count() and sum(len(r.base) for r in found) == 1 and not any(r.learned for r in found)
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_table_of_all_documents(spark, scratch):
+    text = "a@b.co 4111 1111 1111 1111, 1.2.3.4 +1 (555) 010-7788 1.2.3.5"
+    documents(spark, [(1, text, None, None, 0, 1, None, None, None), (2, None, None, None, 0, 1, None, None, None)]).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data(spark, scratch).collect()}
+    said = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in plain_spans(text))
+    assert rows[1][1:5] == (1, 2, 1, 1) and rows[1].spans == said
+    assert rows[1].base_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert rows[2][1:5] == (0, 0, 0, 0) and rows[2].spans == ""
