@@ -37,6 +37,8 @@ MANY_DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9]){12,}+")
 PLUS_DIGITS = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Digits that an identifier has: phone numbers the fewest, card numbers the most.
 FEWEST, MOST = 9, 19
+#: Groups of digits, parted by spaces, that a candidate has at most: tables of small numbers are no identifiers.
+GROUPS = 6
 #: Characters on either side of a string in which its neighbouring words are sought.
 CONTEXT = 60
 
@@ -103,7 +105,7 @@ def candidates(text: str, spans: list[Span], runs: list[tuple[int, int]]) -> Ite
         counts = [len(digits_of(text[a:b])) for a, b in words]
         for first, (start, _) in enumerate(words):
             total = 0
-            for place in range(first, len(words)):
+            for place in range(first, min(first + GROUPS, len(words))):
                 end, total = words[place][1], total + counts[place]
                 if total > MOST:
                     break
