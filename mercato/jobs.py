@@ -12,7 +12,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans import analytics, approx, extensions, insights, load, model, models, orders, quality
+from mercato.plans import (
+    analytics,
+    approx,
+    audit,
+    customers,
+    dashboard,
+    extensions,
+    forecast,
+    insights,
+    load,
+    model,
+    models,
+    orders,
+    quality,
+    recovery,
+    reviews,
+    sellers,
+)
 from mercato.plans.warehouse import Warehouse
 from mercato.schemas import LOAD_ORDER
 from mercato.session import scratch_path
@@ -34,14 +51,14 @@ def _wh(spark: SparkSession, base: str) -> Warehouse:
 # --- the eight warehouse tables -------------------------------------------------
 
 
-def _fresh_target(spark: SparkSession, name: str) -> WarehouseTarget:
+def fresh_target(spark: SparkSession, name: str) -> WarehouseTarget:
     """A new warehouse folder under the checkpoint folder and its own catalog namespace."""
     return WarehouseTarget(scratch_path(spark, name), database=f"mercato_{uuid.uuid4().hex[:12]}")
 
 
 def _stored(spark: SparkSession, **tables: DataFrame) -> DataFrame:
     """Write tables into a fresh warehouse and return the first one as read back."""
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     store_tables(spark, target, tables)
     return spark.table(target.table(next(iter(tables))))
 
@@ -123,7 +140,7 @@ def hex_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def fato_sales_text_compat(spark: SparkSession, base: str) -> DataFrame:
     """The sales fact as a table of the relational target's types; a text beyond its width fails the write."""
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     create_database(spark, target)
     name = target.table("fato_sales_text")
     spark.sql(f"CREATE TABLE {name} ({extensions.TEXT_COMPAT_COLUMNS}) USING parquet LOCATION '{target.root}/fato_sales_text'")
@@ -254,7 +271,7 @@ def warehouse_validation_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
-    return orders.upsert_orders(_src(spark, base), _fresh_target(spark, "orders"))
+    return orders.upsert_orders(_src(spark, base), fresh_target(spark, "orders"))
 
 
 def parse_purchase_time(spark: SparkSession, base: str) -> DataFrame:
@@ -346,36 +363,78 @@ def customer_rfm_segments(spark: SparkSession, base: str) -> DataFrame:
     return insights.customer_rfm_segments(_src(spark, base))
 
 
+def dim_customers_history(spark: SparkSession, base: str) -> DataFrame:
+    return customers.dim_customers_history(_src(spark, base))
+
+
+def standard_city_names(spark: SparkSession, base: str) -> DataFrame:
+    return customers.standard_city_names(load_sources(spark, base, ordered=False))
+
+
+def review_words_by_score(spark: SparkSession, base: str) -> DataFrame:
+    return reviews.review_words_by_score(_src(spark, base))
+
+
+def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return sellers.seller_scorecard(_src(spark, base))
+
+
+def product_abc_classes(spark: SparkSession, base: str) -> DataFrame:
+    return sellers.product_abc_classes(_wh(spark, base))
+
+
+def daily_orders_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.daily_orders_forecast(_src(spark, base))
+
+
 # --- warehouse loads -------------------------------------------------------------
 
 
 def warehouse_create_tables(spark: SparkSession, base: str) -> DataFrame:
     """Create the namespace and the eight empty tables; list their declared columns."""
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     create_tables(spark, target)
     return describe_tables(spark, target)
 
 
 def warehouse_build_load(spark: SparkSession, base: str) -> DataFrame:
     """The whole job: read, build, check and load the eight tables; row counts read back."""
-    return load.load_warehouse(spark, _src(spark, base), _fresh_target(spark, "warehouse"))
+    return load.load_warehouse(spark, _src(spark, base), fresh_target(spark, "warehouse"))
 
 
 def warehouse_append_rerun(spark: SparkSession, base: str) -> DataFrame:
     """Load, then append the same sources again: every key is refused and nothing doubles."""
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     src = _src(spark, base)
     load.load_warehouse(spark, src, target)
     return load.append_warehouse(spark, src, target)
 
 
+def warehouse_recover_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Store the warehouse, then file quarantined rows that lack only a category under the unknown one."""
+    target = fresh_target(spark, "warehouse")
+    load.store_warehouse(spark, _src(spark, base), target)
+    return recovery.recover_quarantine(spark, target)
+
+
+def warehouse_sales_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Store the warehouse, then all metrics by all perspectives from the stored tables."""
+    target = fresh_target(spark, "warehouse")
+    load.store_warehouse(spark, _src(spark, base), target)
+    return dashboard.write_dashboard(spark, target)
+
+
+def warehouse_source_audit(spark: SparkSession, base: str) -> DataFrame:
+    return audit.source_audit(_wh(spark, base))
+
+
 def warehouse_publish_jdbc(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
     """Load the warehouse, then publish its eight tables over JDBC with types and keys.
 
     Without a ``url`` the target is an embedded Derby database in a fresh
     folder under the checkpoint folder (in-process, no server).
     """
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     load.load_warehouse(spark, _src(spark, base), target)
     tables = {name: spark.table(target.table(name)) for name in LOAD_ORDER}
     if url is None:
@@ -393,7 +452,7 @@ def warehouse_resume_after_stop(spark: SparkSession, base: str, stop_after: int
     ``kept`` marks tables written by the first attempt and reused by the
     restart; ``row_count`` is read back from the committed tables.
     """
-    target = _fresh_target(spark, "warehouse")
+    target = fresh_target(spark, "warehouse")
     src = _src(spark, base)
     run_id = uuid.uuid4().hex
     try:

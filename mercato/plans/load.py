@@ -29,7 +29,8 @@ from mercato.operators.checks import count_pk_violations
 from mercato.operators.keys import dense_ids
 from mercato.plans import model
 from mercato.plans.quality import validation_gate
-from mercato.schemas import LOAD_ORDER, WAREHOUSE
+from mercato.schemas import LOAD_ORDER, SOURCE_NAMES, WAREHOUSE
+from mercato.session import delete_on_exit, scratch_path
 from mercato.sources.catalog import (
     WarehouseTarget,
     commit_version,
@@ -39,7 +40,8 @@ from mercato.sources.catalog import (
     log_events,
     write_version,
 )
-from mercato.sources.tables import Sources
+from mercato.sources.csv import MISSING_WORDS, ingest_csv
+from mercato.sources.tables import Sources, load_sources
 
 
 class LoadRefused(RuntimeError):
@@ -172,6 +174,34 @@ def load_warehouse(
     return table_counts(spark, target)
 
 
+def store_warehouse(spark: SparkSession, src: Sources, target: WarehouseTarget) -> None:
+    """Build and write the eight tables without checking their keys, for jobs that start from a stored warehouse."""
+    create_tables(spark, target)
+    staged = stage_tables(spark, src, target, uuid.uuid4().hex)
+    for name in LOAD_ORDER:
+        commit_version(spark, target, name, staged[name][0])
+
+
+def load_csv_warehouse(spark: SparkSession, folder: str, target: WarehouseTarget) -> DataFrame:
+    """Build and load the warehouse from the CSV exports in ``folder``; return the sales fact.
+
+    Each of the six exports is one file or several, whose names and rows give the
+    order of the rows; text may span lines.  Missing-value words count as null.
+    A load that is refused replaces nothing.  Its sales fact is returned all the
+    same, for an inspection of what stopped it.
+    """
+    typed = scratch_path(spark, "csv_typed")
+    ingest_csv(spark, folder, typed, missing_words=MISSING_WORDS, multiline=SOURCE_NAMES)
+    delete_on_exit(spark, typed)
+    run_id = uuid.uuid4().hex
+    try:
+        load_warehouse(spark, load_sources(spark, typed), target, run_id)
+    except LoadRefused:
+        path, _ = finished_tables(spark, target, run_id, "staged")["fato_sales"]
+        return spark.read.schema(WAREHOUSE["fato_sales"].schema).parquet(path)
+    return spark.table(target.table("fato_sales"))
+
+
 def table_counts(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
     """(table_name, row_count) of the committed tables, counted from the catalog."""
     frames = [

@@ -12,10 +12,14 @@ a value that does not fit its type fails the load instead of becoming null.
 
 Only the reviews export has free text that may span lines; it is read with
 ``multiLine`` (each file is then one task), the other five stay splittable.
+Callers can name other sources whose text spans lines, and words that stand for a
+missing value (``MISSING_WORDS`` are those that spreadsheets and data frames write).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,28 @@ from mercato.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 #: Sources whose text may contain line breaks inside quotes.
 MULTILINE_SOURCES = ("order_reviews",)
 
+#: Fields, quoted or not, that many tools write for a missing value.
+MISSING_WORDS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 #: Stands for "never matches": only unquoted empty fields become null.
 _NO_NULL_TOKEN = "\u0000"
 
@@ -42,18 +68,29 @@ def csv_options(multiline: bool) -> dict[str, str]:
     }
 
 
-def read_csv_source(spark: SparkSession, path: str, name: str, ordered: bool = False) -> DataFrame:
+def read_csv_source(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    ordered: bool = False,
+    missing_words: Sequence[str] = (),
+    multiline: Sequence[str] = MULTILINE_SOURCES,
+) -> DataFrame:
     """One headed CSV export (file or folder of parts) as a typed DataFrame.
 
     Spark deals out files by size.  With ``ordered``, partitions and the rows in
     them follow the files by path and the rows by place, at the price of a shuffle.
+    A field that is exactly one of ``missing_words`` is null, before it is typed.
     """
-    raw = spark.read.options(**csv_options(name in MULTILINE_SOURCES)).csv(path)
+    raw = spark.read.options(**csv_options(name in multiline)).csv(path)
     schema = SOURCE_SCHEMAS[name]
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: header lacks columns {missing}")
-    typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+    lacking = [f.name for f in schema.fields if f.name not in raw.columns]
+    if lacking:
+        raise ValueError(f"{path}: header lacks columns {lacking}")
+    text = {f.name: F.col(f"`{f.name}`") for f in schema.fields}
+    if missing_words:
+        text = {name: F.when(~field.isin(*missing_words), field) for name, field in text.items()}
+    typed = [text[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
     if not ordered:
         return raw.select(*typed)
     # One task reads a block of a file from start to end, so the running number orders its rows.
@@ -62,19 +99,19 @@ def read_csv_source(spark: SparkSession, path: str, name: str, ordered: bool = F
     return placed.repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
 
 
-def read_csv_sources(spark: SparkSession, folder: str, ordered: bool = False) -> dict[str, DataFrame]:
-    """``<folder>/<name>.csv`` for each of the six sources."""
-    return {name: read_csv_source(spark, f"{folder.rstrip('/')}/{name}.csv", name, ordered) for name in SOURCE_NAMES}
+def read_csv_sources(spark: SparkSession, folder: str, ordered: bool = False, **options) -> dict[str, DataFrame]:
+    """``<folder>/<name>.csv`` for each of the six sources; ``options`` as in ``read_csv_source``."""
+    return {name: read_csv_source(spark, f"{folder.rstrip('/')}/{name}.csv", name, ordered, **options) for name in SOURCE_NAMES}
 
 
-def ingest_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ingest_csv(spark: SparkSession, folder: str, out: str, **options) -> DataFrame:
     """Load the six exports into typed parquet tables under ``out``; rows read per source.
 
     The tables keep the exports' row order, so ``load_sources`` on ``out`` gives
-    the builders the same first rows and running ids.
+    the builders the same first rows and running ids.  ``options`` as in ``read_csv_source``.
     """
     frames = []
-    for name, df in read_csv_sources(spark, folder, ordered=True).items():
+    for name, df in read_csv_sources(spark, folder, ordered=True, **options).items():
         path = f"{out.rstrip('/')}/{name}.parquet"
         df.write.mode("overwrite").parquet(path)
         frames.append(
