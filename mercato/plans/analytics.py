@@ -74,7 +74,9 @@ def with_perspectives(fact: DataFrame, wh: Warehouse, by: Sequence[str], payment
     """
     df = fact
     if "product_category_name" in by:
-        df = df.join(wh.dim_products, "product_id", "left")
+        # Dealt out by order next, as every metric needs; grouped where the join leaves
+        # them, the lines of a best seller would have to stay in one task.
+        df = df.join(wh.dim_products, "product_id", "left").repartition("order_id")
     if "customer_state" in by:
         df = df.join(wh.dim_customers.select("customer_unique_id", "customer_state"), "customer_unique_id", "left")
     times = [t for t in TIME_PERSPECTIVES if t in by]

@@ -93,9 +93,10 @@ def fato_itens_orders(src: Sources) -> DataFrame:
 
     The mean runs over every sales-fact row of the product.  It is computed
     with an aggregate and joined back, not a window over the product, so a
-    best seller's rows are reduced map-side instead of meeting in one task.
+    best seller's rows are reduced map-side instead of meeting in one task.  The
+    means are written before the join, which adaptive execution can then split.
     """
-    sales = model.sales_clean(src)
+    sales = model.materialize(model.sales_clean(src))
     pairs = sales.groupBy("order_id", "product_id").agg(
         F.max("price").alias("price"),
         F.max("freight_value").alias("freight_value"),
@@ -103,7 +104,7 @@ def fato_itens_orders(src: Sources) -> DataFrame:
         F.max("price_total").alias("price_total"),
         F.max("freight_total").alias("freight_total"),
     )
-    means = sales.groupBy("product_id").agg(F.avg("review_score").alias("product_mean_score"))
+    means = model.materialize(sales.groupBy("product_id").agg(F.avg("review_score").alias("product_mean_score")))
     return pairs.join(means, "product_id", "left").select(
         "order_id",
         "product_id",

@@ -154,8 +154,19 @@ class Conformed:
     reviews: DataFrame  # order_reviews rows as they are
 
 
-def conform(src: Sources) -> Conformed:
-    customers = keep_first(src.customers.select("customer_id", "customer_unique_id", ORD), ["customer_id"]).drop(ORD)
+def first_people(customers: DataFrame) -> DataFrame:
+    """(customer_id, customer_unique_id) of each record's first row."""
+    return keep_first(customers.select("customer_id", "customer_unique_id", ORD), ["customer_id"]).drop(ORD)
+
+
+def first_categories(products: DataFrame) -> DataFrame:
+    """(product_id, product_category_name) of each product's first row."""
+    return keep_first(products.select("product_id", "product_category_name", ORD), ["product_id"]).drop(ORD)
+
+
+def conform(src: Sources, customers: DataFrame | None = None, products: DataFrame | None = None) -> Conformed:
+    """The conformed inputs; jobs that build again and again pass the first customers and products, written once."""
+    customers = first_people(src.customers) if customers is None else customers
     # The person is looked up on every order row before the first row per
     # order is kept: the same result as looking it up afterwards, but the
     # first-row step then leaves the orders partitioned by order_id, ready
@@ -166,7 +177,7 @@ def conform(src: Sources) -> Conformed:
         customers=customers,
         # Written, because adaptive execution splits a best seller's lines
         # only if both sides of the join are plain shuffled rows.
-        products=materialize(keep_first(src.products.select("product_id", "product_category_name", ORD), ["product_id"]).drop(ORD)),
+        products=materialize(first_categories(src.products)) if products is None else products,
         items=distinct_rows(src.order_items.repartition("order_id")),
         payments=distinct_rows(src.order_payments.repartition("order_id")),
         reviews=src.order_reviews,
@@ -179,8 +190,7 @@ def conform(src: Sources) -> Conformed:
 
 def dim_products(src: Sources) -> DataFrame:
     """First row per product; products whose id or category is null are left out."""
-    first = keep_first(src.products.select("product_id", "product_category_name", ORD), ["product_id"])
-    return first.drop(ORD).na.drop("any", subset=["product_id", "product_category_name"])
+    return first_categories(src.products).na.drop("any", subset=["product_id", "product_category_name"])
 
 
 def dim_orders(src: Sources) -> DataFrame:

@@ -56,7 +56,8 @@ def order_features(src: Sources) -> DataFrame:
     )
     items = distinct_rows(src.order_items)
     products = keep_first(src.products.select("product_id", "product_photos_qty", "product_weight_g", ORD), ["product_id"])
-    lines = items.join(products.drop(ORD), "product_id", "left").groupBy("order_id").agg(
+    # Written, so that the join can split the lines of a best seller.
+    lines = items.join(materialize(products.drop(ORD)), "product_id", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("lines"),
         F.countDistinct("product_id").cast("double").alias("products"),
         F.countDistinct("seller_id").cast("double").alias("sellers"),

@@ -18,8 +18,10 @@ class Warehouse:
     materialized on first use (written once into the checkpoint folder)
     because analytics read it in several branches, one per metric grain,
     and would otherwise rebuild the six-source joins in each.  The payments
-    fact feeds a single branch (installments) and stays lazy, as do the
-    single-source dimensions.
+    fact feeds a single branch (installments) and stays lazy, as does the order
+    dimension.  Customers and products are written before they are looked up:
+    adaptive execution can split the rows of a frequent buyer or a best seller
+    between tasks only if both sides of the join are plain rows.
     """
 
     def __init__(self, src: Sources | None = None, tables: dict[str, DataFrame] | None = None):
@@ -41,7 +43,7 @@ class Warehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._tables.get("dim_customers") or model.dim_customers(self.sources)
+        return self._tables.get("dim_customers") or model.materialize(model.dim_customers(self.sources))
 
     @cached_property
     def dim_orders(self) -> DataFrame:
@@ -49,7 +51,7 @@ class Warehouse:
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self._tables.get("dim_products") or model.dim_products(self.sources)
+        return self._tables.get("dim_products") or model.materialize(model.dim_products(self.sources))
 
     @classmethod
     def from_sources(cls, src: Sources) -> "Warehouse":

@@ -2,24 +2,23 @@
 
 Orders, lines, payments and reviews arrive as files, in any order and
 however late; customers and products are tables.  One streaming query reads
-the union of the four streams.  Each micro-batch
+the union of the four streams.
 
-1. appends its rows to per-source *bronze* folders (``batch=<id>``, written
-   with overwrite so a replayed batch replaces itself), with an ``_ord`` of
-   (file path, row position in the file): the same order that the batch
-   builders' first-row rules use, whichever file lands first;
-2. collects the order ids it touched;
-3. rebuilds the sales rows of exactly those orders from all bronze rows seen
-   so far, with the same builder as the batch fact, and writes them, split
-   into complete rows and quarantine, under the batch id.
+The query's state holds, per order, the rows received so far, each with its
+place (file path, row position in the file): the order that the batch
+builders' first-row rules use, whichever file lands first.  A micro-batch gets
+from it the whole history of exactly the orders that it touched, and
+
+1. writes that history under the batch id (with overwrite, so a replayed batch
+   replaces itself);
+2. rebuilds the sales rows of these orders with the same builder as the batch
+   fact, and writes them, split into complete rows and quarantine.
 
 The current fact is, per order, the rows written by the newest batch that
 touched it (``fact_table``), so an order whose parts arrive in any order ends
-with the same rows as the batch build.  Rebuilding per touched order keeps
-each batch's joins and aggregations proportional to the orders it changed;
-the bronze rows are narrowed to those orders by a semi-join before any of it.
-Each batch still scans the bronze folders once; partitioning bronze by an
-order-id bucket would let that scan skip untouched buckets.
+with the same rows as the batch build.  Reading, joining and writing follow
+the orders that a batch touches, not all that came before.  Customers and
+products are reduced to one row each when the query starts.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from mercato.operators.quarantine import any_null
@@ -37,10 +35,13 @@ from mercato.schemas import SOURCE_SCHEMAS
 from mercato.sources.tables import ORD, Sources, read_source, source_path
 from mercato.streaming.io import FILES_PER_BATCH, read_changelog, read_stream
 
-STREAMED = ("shop_orders", "order_items", "order_payments", "order_reviews")
-
-#: A streamed row's place in its source.
-POSITION = T.StructType([T.StructField("file", T.StringType()), T.StructField("row", T.LongType())])
+#: Columns besides the order that the builder needs.  Lines and payments are kept whole, as exact repeats count once.
+NEEDED = {
+    "shop_orders": ("customer_id",),
+    "order_items": tuple(c for c in SOURCE_SCHEMAS["order_items"].names if c != "order_id"),
+    "order_payments": tuple(c for c in SOURCE_SCHEMAS["order_payments"].names if c != "order_id"),
+    "order_reviews": ("review_id", "review_score"),
+}
 
 FACT_COLUMNS = (
     "order_id",
@@ -62,7 +63,6 @@ QUARANTINE_COLUMNS = FACT_COLUMNS + ("product_category_name",)
 def _paths(out: str) -> dict[str, str]:
     root = out.rstrip("/")
     return {
-        "bronze": f"{root}/bronze",
         "touched": f"{root}/touched",
         "fact": f"{root}/fact",
         "quarantine": f"{root}/quarantine",
@@ -70,51 +70,29 @@ def _paths(out: str) -> dict[str, str]:
     }
 
 
-def _bronze(spark: SparkSession, out: str, name: str) -> DataFrame:
-    path = f"{_paths(out)['bronze']}/{name}"
-    schema = T.StructType(SOURCE_SCHEMAS[name].fields + [T.StructField(ORD, POSITION)])
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(path).drop("batch")
-    except Exception as exc:  # the source has not delivered a file yet
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def sales_fact_writer(spark: SparkSession, base: str, tables_base: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
     """The streaming query; ``base`` holds the four streamed sources, ``tables_base`` customers and products."""
     paths = _paths(out)
-    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    tagged = [read_stream(spark, base, name, files_per_batch).select("*", F.lit(name).alias("_source"), position.alias(ORD)) for name in STREAMED]
-    unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    customers = read_source(spark, source_path(tables_base, "customers"), "customers")
-    products = read_source(spark, source_path(tables_base, "products"), "products")
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(ORD)
+    streams = [read_stream(spark, base, name, files_per_batch).select("order_id", F.struct(*columns, place).alias(name)) for name, columns in NEEDED.items()]
+    arrived = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    histories = arrived.groupBy("order_id").agg(*[F.collect_list(name).alias(name) for name in NEEDED])
+    customers, products = (read_source(spark, source_path(tables_base, name), name) for name in ("customers", "products"))
+    people, goods = model.materialize(model.first_people(customers)), model.materialize(model.first_categories(products))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for name in STREAMED:
-            cols = [f.name for f in SOURCE_SCHEMAS[name].fields]
-            part = batch.filter(F.col("_source") == name).select(*cols, ORD)
-            part.write.mode("overwrite").parquet(f"{paths['bronze']}/{name}/batch={batch_id}")
-        touched = batch.select("order_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{paths['touched']}/batch={batch_id}")
-        batch.unpersist()
-
-        touched = spark.read.parquet(f"{paths['touched']}/batch={batch_id}")
-        streamed = {name: _bronze(spark, out, name).join(touched, "order_id", "left_semi") for name in STREAMED}
+        touched = f"{paths['touched']}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(touched)
+        history = spark.read.schema(batch.schema).parquet(touched)
+        streamed = {name: history.select("order_id", F.inline(name)) for name in NEEDED}
         src = Sources(customers=customers, products=products, **streamed)
-        rows = model.sales_rows(src).persist()
+        rows = model.sales_rows(src, model.conform(src, people, goods)).persist()
         bad = any_null(rows, model.SALES_CHECKED)
-        rows.filter(~bad).select(*FACT_COLUMNS).write.mode("overwrite").parquet(
-            f"{paths['fact']}/batch={batch_id}"
-        )
-        rows.filter(bad).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            f"{paths['quarantine']}/batch={batch_id}"
-        )
+        rows.filter(~bad).select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{paths['fact']}/batch={batch_id}")
+        rows.filter(bad).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{paths['quarantine']}/batch={batch_id}")
         rows.unpersist()
 
-    return unioned.writeStream.foreachBatch(process)
+    return histories.writeStream.outputMode("update").foreachBatch(process)
 
 
 def run(writer: DataStreamWriter, out: str) -> None:

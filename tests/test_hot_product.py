@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.checks import foreign_key_misses
-from mercato.plans import model
+from mercato.plans import analytics, approx, extensions, model, models
+from mercato.plans.warehouse import Warehouse
 from mercato.sources.tables import load_sources
 
 #: Small limits, so that small tables count as skewed, and no broadcasts.
@@ -44,6 +45,22 @@ def test_fact_builds_split_a_hot_product(src, build):
     assert "skew=true" in final_plan(build(src))[1]
 
 
+#: Reports and features that look up what they need to know of the products on the lines.
+LOOKUPS = {
+    "sales by category": lambda src: analytics.sales_by(Warehouse(src), "product_category_name"),
+    "category rollup": lambda src: analytics.sales_state_category_rollup(Warehouse(src)),
+    "category growth": lambda src: analytics.category_month_growth(Warehouse(src)),
+    "revenue quantiles": lambda src: approx.approx_line_revenue_quantiles(Warehouse(src)),
+    "order lines with product scores": extensions.fato_itens_orders,
+    "order features": models.order_features,
+}
+
+
+@pytest.mark.parametrize("name", LOOKUPS)
+def test_lookups_split_a_hot_product(src, name):
+    assert "skew=true" in final_plan(LOOKUPS[name](src))[1]
+
+
 def test_foreign_key_check_splits_a_hot_product(spark, src):
     items = spark.range(0, 100_000, numPartitions=16).select(F.when(F.col("id") % 5 > 0, "gone").otherwise(F.col("id").cast("string")).alias("product_id"), "id")
     known = spark.range(0, 100_000, 5, numPartitions=4).select(F.col("id").cast("string").alias("product_id"))
