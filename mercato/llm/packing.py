@@ -11,6 +11,7 @@ then finds its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
@@ -33,7 +34,7 @@ END = 0
 #: Fillings priced for the linear program.
 PRICINGS = 300
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 Filling = tuple[int, list[tuple[int, int]]]  # how often, and (length, pieces of it) from the start
 
@@ -42,6 +43,7 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     Holds for tokenizers whose tokens never span white space and that drop it.
+    New words are encoded together, parted by a word that is a single token.
     """
 
     def __init__(self, definition: str):
@@ -49,15 +51,37 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.mark, self.mark_id = next((mark.encode(), ids[0]) for mark in "|~^=#" if len(ids := self._ids(mark)) == 1)
+        self.any_case = self._lowers(json.loads(definition).get("normalizer"))
+
+    @classmethod
+    def _lowers(cls, normalizer: dict | None) -> bool:
+        """Whether the tokenizer lowers its input, so that A-Z can be lowered before words are compared."""
+        return bool(normalizer) and (normalizer["type"] == "Lowercase" or any(map(cls._lowers, normalizer.get("normalizers", []))))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        alone = [word for word in words if self.mark in word]
+        for word in alone:
+            self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+        together = [word for word in words if self.mark not in word] if alone else words
+        if together:
+            ids = np.array(self._ids((b" " + self.mark + b" ").join(together).decode()), "<u4")
+            ends = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(together, ends, strict=True):
+                self.known[word] = data[start:end]
+                start = end + 4
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [t.split() for t in texts]
+        split = [(t.lower() if self.any_case else t).split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list(set(chain.from_iterable(split)).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
