@@ -136,7 +136,7 @@ def _count_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _shared_hashes(table: pa.Table) -> pa.Table:
-    """Hashes of one range that occur more than once, with their counts."""
+    """Hashes of one range that occur more than once, with their rarity."""
     values = np.concatenate([_unpack_sorted(x) for x in table.column("hashes").to_pylist()])
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint16)
     order = np.argsort(values, kind="stable")
@@ -147,41 +147,50 @@ def _shared_hashes(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "range": table.column("range")[:1].cast(pa.int32()),
-            "hashes": pa.array([values[first][shared].tobytes()], pa.binary()),
-            "counts": pa.array([np.minimum(total[shared], 32767).astype(np.uint16).tobytes()], pa.binary()),
+            "hashes": pa.array([_pack_sorted(values[first][shared])], pa.binary()),
+            "rarity": pa.array([_rarity(total[shared]).tobytes()], pa.binary()),
         }
     )
 
 
 def _rarity(counts: np.ndarray) -> np.ndarray:
     """Counts on a scale from 0 to 255: as they are up to 64, then 16 steps for each doubling."""
-    return np.minimum(np.where(counts < 64, counts, 64 + 16 * np.log2(np.maximum(counts, 64) / 64)), 255).astype(np.int64)
+    return np.minimum(np.where(counts < 64, counts, 64 + 16 * np.log2(np.maximum(counts, 64) / 64)), 255).astype(np.uint8)
 
 
 def _look_up(blocks: pa.Table, shared: pa.Table) -> pa.Table:
-    """The shared shingles of some blocks of one range.
-
-    A shingle's code leads with its count, so that codes sort from rare to
-    frequent and in the same order for every set.
-    """
-    out: list[tuple[int, bytes, bytes]] = []
-    values = np.frombuffer(b"".join(shared.column("hashes").to_pylist()), np.uint32)
+    """The shared shingles of some blocks of one range, with their rarity in a column of its own, which compresses."""
+    out: list[tuple[int, int, bytes, bytes, bytes]] = []
+    values = np.concatenate([np.zeros(0, np.uint32), *map(_unpack_sorted, shared.column("hashes").to_pylist())])
     if len(values):
-        counts = np.frombuffer(shared.column("counts")[0].as_py(), np.uint16)
-        codes = _rarity(counts) << 55 | shared.column("range")[0].as_py() << 32 | values.astype(np.int64)
+        rarity = np.frombuffer(shared.column("rarity")[0].as_py(), np.uint8)
+        number = shared.column("range")[0].as_py()
         for block, places, hashes in zip(*(blocks.column(c).to_pylist() for c in ("block", "places", "hashes")), strict=True):
             own = np.frombuffer(hashes, np.uint32)
             at = np.minimum(np.searchsorted(values, own), len(values) - 1)
             hit = values[at] == own
             place = np.cumsum(np.frombuffer(places, np.uint16), dtype=np.uint16)[hit]
-            out.append((block, np.diff(place, prepend=np.uint16(0)).tobytes(), codes[at[hit]].tobytes()))
-    return pa.table({c: pa.array([x[k] for x in out], t) for k, (c, t) in enumerate((("block", pa.int64()), ("places", pa.binary()), ("codes", pa.binary())))})
+            out.append((block, number, np.diff(place, prepend=np.uint16(0)).tobytes(), own[hit].tobytes(), rarity[at[hit]].tobytes()))
+    kinds = {"block": pa.int64(), "range": pa.int32(), "places": pa.binary(), "hashes": pa.binary(), "rarity": pa.binary()}
+    return pa.table({c: pa.array([x[k] for x in out], t) for k, (c, t) in enumerate(kinds.items())})
+
+
+def _codes(found: pa.Table) -> np.ndarray:
+    """A code for each shingle.
+
+    It leads with the rarity, so that codes sort from rare to frequent and in the
+    same order for every set.
+    """
+    hashes = np.frombuffer(b"".join(found.column("hashes").to_pylist()), np.uint32).astype(np.int64)
+    rarity = np.frombuffer(b"".join(found.column("rarity").to_pylist()), np.uint8).astype(np.int64)
+    sizes = [len(x) for x in found.column("rarity").to_pylist()]
+    return rarity << 55 | np.repeat(found.column("range").to_numpy().astype(np.int64), sizes) << 32 | hashes
 
 
 def _profiles(found: pa.Table, documents: pa.Table) -> pa.Table:
     """The sets of one block that share enough shingles to have a partner, with the codes of those shingles."""
     place = np.concatenate([np.zeros(0, np.uint16), *(np.cumsum(np.frombuffer(p, np.uint16), dtype=np.uint16) for p in found.column("places").to_pylist())])
-    codes = np.frombuffer(b"".join(found.column("codes").to_pylist()), np.int64)
+    codes = _codes(found)
     order = np.lexsort((codes, place))
     place, codes = place[order], codes[order]
     at, sizes = (documents.column(c).to_numpy() for c in ("place", "n"))
@@ -276,18 +285,20 @@ def _links(sets: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame
         blocks.select("range", "hashes")
         .mapInArrow(_count_in_block, "range int, hashes binary, counts binary")
         .groupBy("range")
-        .applyInArrow(_shared_hashes, "range int, hashes binary, counts binary")
+        .applyInArrow(_shared_hashes, "range int, hashes binary, rarity binary")
         .join(crowded, "range", "left")
-        .select("range", "hashes", "counts", F.explode(F.sequence(F.lit(0), lookups - 1)).alias("lookup"))
+        .select("range", "hashes", "rarity", F.explode(F.sequence(F.lit(0), lookups - 1)).alias("lookup"))
     )
     blocks = blocks.join(crowded, "range", "left").select("range", "block", "places", "hashes", F.pmod(F.hash("block"), lookups).alias("lookup"))
     found = (
         blocks.groupBy("range", "lookup")
         .cogroup(shared.groupBy("range", "lookup"))
-        .applyInArrow(_look_up, "block long, places binary, codes binary")
+        .applyInArrow(_look_up, "block long, range int, places binary, hashes binary, rarity binary")
     )
-    profiles = found.groupBy("block").cogroup(documents.distinct().groupBy("block")).applyInArrow(_profiles, "key long, n long, codes array<long>")
-    profiles = scratch.save(profiles.groupBy("key").agg(F.first("n").alias("n"), F.first("codes").alias("codes")), "profiles")
+    # A set that several blocks hold is looked at in the first of them.
+    owners = documents.groupBy("key").agg(F.min("n").alias("n"), F.min(F.struct("block", "place")).alias("at")).select("key", "n", "at.*")
+    profiles = found.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(_profiles, "key long, n long, codes array<long>")
+    profiles = scratch.save(profiles, "profiles")
     scratch.drop(sets)
     needed = F.ceil(F.col("n") * PERCENT / 100)
     rare = F.slice("codes", 1, (F.size("codes") - needed + 1).cast("int"))
