@@ -187,8 +187,20 @@ def _codes(found: pa.Table) -> np.ndarray:
     return rarity << 55 | np.repeat(found.column("range").to_numpy().astype(np.int64), sizes) << 32 | hashes
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Sorted codes with equal-ranking bytes side by side: of eight bytes, all but the hash compress to little."""
+    return codes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_codes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _profiles(found: pa.Table, documents: pa.Table) -> pa.Table:
-    """The sets of one block that share enough shingles to have a partner, with the codes of those shingles."""
+    """The sets of one block that share enough shingles to have a partner, with the codes of those shingles.
+
+    ``rare`` has the rarest, of which any two linked sets have one in common.
+    """
     place = np.concatenate([np.zeros(0, np.uint16), *(np.cumsum(np.frombuffer(p, np.uint16), dtype=np.uint16) for p in found.column("places").to_pylist())])
     codes = _codes(found)
     order = np.lexsort((codes, place))
@@ -196,11 +208,13 @@ def _profiles(found: pa.Table, documents: pa.Table) -> pa.Table:
     at, sizes = (documents.column(c).to_numpy() for c in ("place", "n"))
     first, last = np.searchsorted(place, at, "left"), np.searchsorted(place, at, "right")
     kept = np.flatnonzero(100 * (last - first) >= PERCENT * sizes)
+    ends = last + 1 + -PERCENT * sizes // 100
     return pa.table(
         {
             "key": documents.column("key").take(pa.array(kept)),
             "n": documents.column("n").take(pa.array(kept)),
-            "codes": pa.array([codes[first[i] : last[i]] for i in kept], pa.list_(pa.int64())),
+            "rare": pa.array([codes[first[i] : ends[i]] for i in kept], pa.list_(pa.int64())),
+            "codes": pa.array([_pack_codes(codes[first[i] : last[i]]) for i in kept], pa.binary()),
         }
     )
 
@@ -251,7 +265,7 @@ def _link_page_pair(table: pa.Table) -> pa.Table:
     """Links that connect the sets of one page, or the sets of two pages with each other."""
     table = table.combine_chunks()
     keys, sizes, pages = (table.column(c).to_numpy() for c in ("key", "n", "page"))
-    codes = [np.asarray(x) for x in table.column("codes").to_pandas()]
+    codes = [_unpack_codes(x) for x in table.column("codes").to_pylist()]
     doc = np.repeat(np.arange(len(keys)), [len(c) for c in codes])
     counts = np.bincount(doc * GROUPS + (np.concatenate(codes) & (GROUPS - 1)), minlength=len(keys) * GROUPS)
     counts = counts.reshape(-1, GROUPS).astype(np.int32)
@@ -297,17 +311,15 @@ def _links(sets: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame
     )
     # A set that several blocks hold is looked at in the first of them.
     owners = documents.groupBy("key").agg(F.min("n").alias("n"), F.min(F.struct("block", "place")).alias("at")).select("key", "n", "at.*")
-    profiles = found.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(_profiles, "key long, n long, codes array<long>")
+    profiles = found.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(_profiles, "key long, n long, rare array<long>, codes binary")
     profiles = scratch.save(profiles, "profiles")
     scratch.drop(sets)
-    needed = F.ceil(F.col("n") * PERCENT / 100)
-    rare = F.slice("codes", 1, (F.size("codes") - needed + 1).cast("int"))
-    meetings = scratch.save(profiles.select("key", F.explode(rare).alias("code")), "meetings")
+    meetings = scratch.save(profiles.select("key", F.explode("rare").alias("code")), "meetings")
     hubs = meetings.groupBy("code").agg(F.min("key").alias("b"), F.max("key").alias("high")).where("b != high")
     clusters = connected_components(meetings.join(hubs, "code").select(F.col("key").alias("a"), "b"), scratch)
     scratch.drop(meetings)
-    members = profiles.join(clusters.withColumnRenamed("node", "key"), "key")
-    pages = members.groupBy("component").agg(F.ceil(F.sum(F.size("codes")) / PAGE_SHINGLES).cast("int").alias("pages"))
+    members = profiles.drop("rare").join(clusters.withColumnRenamed("node", "key"), "key")
+    pages = members.groupBy("component").agg(F.ceil(F.sum("n") / PAGE_SHINGLES).cast("int").alias("pages"))
     page, other = F.col("page"), F.col("other")
     paired = (
         members.join(pages, "component")
