@@ -1,12 +1,17 @@
 """Exact BM25 top-k search with an inverted index in shards.
 
-Documents are indexed in shards of bounded size.  A shard answers a query with
-dynamic pruning: the k-th best score so far tells which of the query's posting
-lists can't lift a document into the result on their own, documents from the
-other lists are candidates, and the largest impacts within their block of
-documents bound what the remaining lists can add.  Only candidates that the
-bound leaves open are scored in full.  All shards use the statistics of the
-whole corpus, so merging their results gives the exact answer.
+Documents are indexed in shards of bounded size, and so are the queries.  A task
+holds some blocks of queries and reads one shard after another.  What a query has
+found so far sets the score that a document must reach, in later shards too.
+
+Within a shard the search follows block-max WAND, over arrays instead of one
+document at a time.  The posting lists that are cheapest to leave out, and can't
+lift a document to the needed score together, are set aside.  Only documents in
+one of the other lists are candidates.  The largest impacts within a block of
+documents bound what the lists set aside can add; blocks, then documents, that
+stay below the needed score are skipped, and the rest are scored in full.  All
+shards use the statistics of the whole corpus, so merging their results gives the
+exact answer.
 """
 
 from __future__ import annotations
@@ -23,10 +28,17 @@ from mercato.llm.tables import Scratch
 from mercato.llm.wordhash import NOT_ALNUM, find_words, small_batches
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS, SHARD_POSTINGS = 1 << 14, 1 << 22
+SHARD_POSTINGS = 1 << 22
+#: Sums of single-precision impacts differ from exact ones by less than this factor.
+NEARLY = 1 - 1e-4
+#: A list is long if one of so many documents is in it.
+LONG = 8
+#: Share of the needed score that the lists set aside may add up to; more would leave too many documents to score in full.
+ASIDE = 0.5
+#: Documents that share one bound.
 BLOCK = 64
-#: Queries that meet a shard in one task.
-QUERY_GROUP = 1 << 13
+#: Characters of the queries in one block, about; blocks that a task holds.
+QUERY_CHARS, QUERY_BLOCKS = 1 << 26, 4
 
 _SHARD = "shard long, ids array<long>, lengths binary, terms binary, starts binary, documents binary, counts binary"
 
@@ -41,114 +53,187 @@ def _term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text[first], terms[first], np.diff(np.append(first, len(text)))
 
 
-def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard, held, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
+def _build_shards(most: int):
+    """Index texts in shards that end once they have ``most`` postings."""
 
-    def close() -> pa.RecordBatch:
-        text, terms, counts = (np.concatenate([x[k] for x in held]) for k in range(3))
-        order = np.argsort(terms, kind="stable")
-        values, starts = np.unique(terms[order], return_index=True)
-        columns = [np.bincount(text, counts, len(ids)).astype(np.int32), values, np.append(starts, len(terms)).astype(np.int32), text[order].astype(np.int32), counts[order].astype(np.int32)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([shard]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-            names=["shard", "ids", "lengths", "terms", "starts", "documents", "counts"],
-        )
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in small_batches(batches, "text"):
+            text, terms, counts = _term_counts(batch)
+            held.append(((text + len(ids)).astype(np.int32), terms, counts.astype(np.int32)))
+            ids += batch.column("doc_id").to_pylist()
+            size += len(terms)
+            if size >= most:
+                yield _shard(shard, ids, held)
+                shard, held, ids, size = shard + 1, [], [], 0
+        if ids:
+            yield _shard(shard, ids, held)
 
-    for batch in small_batches(batches, "text"):
-        text, terms, counts = _term_counts(batch)
-        held.append((text + len(ids), terms, counts))
-        ids += batch.column("doc_id").to_pylist()
-        size += len(terms)
-        if len(ids) >= SHARD_DOCUMENTS or size >= SHARD_POSTINGS:
-            yield close()
-            shard, held, ids, size = shard + 1, [], [], 0
-    if ids:
-        yield close()
+    return build
 
 
-def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        text, terms, counts = _term_counts(batch)
-        yield pa.RecordBatch.from_arrays([batch.column("query_id").take(pa.array(text)), pa.array(terms), pa.array(counts)], names=["query_id", "term", "times"])
+def _shard(shard: int, ids: list, held: list[tuple]) -> pa.RecordBatch:
+    text, terms, counts = (np.concatenate([x[k] for x in held]) for k in range(3))
+    order = np.argsort(terms, kind="stable")
+    values, starts = np.unique(terms[order], return_index=True)
+    columns = [np.bincount(text, counts, len(ids)).astype(np.int32), values, np.append(starts, len(terms)).astype(np.int32), text[order], counts[order]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+        names=["shard", "ids", "lengths", "terms", "starts", "documents", "counts"],
+    )
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shard, term, n): in how many texts of a shard a term occurs."""
     for batch in batches:
-        for terms, starts in zip(batch.column("terms").to_pylist(), batch.column("starts").to_pylist(), strict=True):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(terms, np.int64)), pa.array(np.diff(np.frombuffer(starts, np.int32)).astype(np.int64))], names=["term", "n"])
+        for shard, terms, starts in zip(*(batch.column(c).to_pylist() for c in ("shard", "terms", "starts")), strict=True):
+            terms, n = np.frombuffer(terms, np.int64), np.diff(np.frombuffer(starts, np.int32)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), shard)), pa.array(terms), pa.array(n)], names=["shard", "term", "n"])
+
+
+class _Postings:
+    """The posting lists of a shard, and the same postings by text."""
+
+    def __init__(self, row: dict):
+        self.lengths, self.starts, self.documents, self.counts = (np.frombuffer(row[c], np.int32) for c in ("lengths", "starts", "documents", "counts"))
+        self.terms, self.sizes = np.frombuffer(row["terms"], np.int64), np.diff(self.starts)
+        self.known = np.array([i is not None for i in row["ids"]], bool)
+        self.ids = np.array([i or 0 for i in row["ids"]], np.int64)
+        self.by_text = np.argsort(self.documents, kind="stable")
+        self.text_starts = np.append(0, np.cumsum(np.bincount(self.documents, minlength=len(self.ids))))
+        self.text_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.sizes)[self.by_text]
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several stretches of an array, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+class Queries(_Postings):
+    """A block of queries, the rarity of their terms, and the k best documents that each has found."""
 
+    def __init__(self, row: dict, total: int, k: int):
+        super().__init__(row)
+        n = np.zeros(len(self.terms))
+        n[np.searchsorted(self.terms, np.array(row["found"], np.int64))] = row["n"]
+        self.rarity = np.where(n > 0, np.log(1 + (total - n + 0.5) / (n + 0.5)), 0.0)
+        self.times = self.counts[self.by_text]
+        self.k, self.best = k, {}
 
-class Shard:
-    """The postings of some documents, as impacts: what a term adds to a document's score at weight 1."""
+    def ask(self, shard: Shard) -> None:
+        """Search one more shard."""
+        if not len(self.terms) or not len(shard.terms):
+            return
+        at = np.minimum(np.searchsorted(shard.terms, self.terms), len(shard.terms) - 1)
+        at = np.where(shard.terms[at] == self.terms, at, -1)
+        for query in range(len(self.ids)):
+            own = slice(self.text_starts[query], self.text_starts[query + 1])
+            terms = self.text_terms[own]
+            weights, terms = self.rarity[terms] * self.times[own], at[terms]
+            shared = terms >= 0
+            if not shared.any():
+                continue
+            before = self.best.get(query)
+            least = before[0][-1] if before and len(before[0]) == self.k else 0.0
+            documents, scores = shard.top(terms[shared], weights[shared], self.k, least)
+            found = scores, shard.known[documents], shard.ids[documents]
+            if before:
+                found = tuple(np.concatenate(x) for x in zip(before, found, strict=True))
+            first = np.lexsort((found[2], ~found[1], -found[0]))[: self.k]
+            self.best[query] = tuple(x[first] for x in found)
+
+    def found(self) -> pa.RecordBatch:
+        """(query_id, doc_id, score) of the best documents so far."""
+        query = np.repeat(np.array(list(self.best), np.int64), [len(x[0]) for x in self.best.values()])
+        scores, known, ids = (np.concatenate([np.zeros(0, t), *(x[c] for x in self.best.values())]) for c, t in enumerate((float, bool, np.int64)))
+        columns = [pa.array(self.ids[query], mask=~self.known[query]), pa.array(ids, mask=~known), pa.array(scores)]
+        return pa.RecordBatch.from_arrays(columns, names=["query_id", "doc_id", "score"])
+
+
+class Shard(_Postings):
+    """The postings of some documents, with impacts: what a term adds to a document's score at weight 1."""
 
     def __init__(self, row: dict, mean_length: float):
-        self.lengths, self.starts, self.documents, counts = (np.frombuffer(row[c], np.int32) for c in ("lengths", "starts", "documents", "counts"))
-        self.terms = np.frombuffer(row["terms"], np.int64)
-        self.impacts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * self.lengths[self.documents] / mean_length))
+        super().__init__(row)
+        self.impacts = self.counts * (K1 + 1) / (self.counts + K1 * (1 - B + B * self.lengths[self.documents] / mean_length))
+        self.text_impacts = self.impacts[self.by_text]
         self.highest = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(self.terms) else np.zeros(0)
-        self.blocks = -(-len(self.lengths) // BLOCK)
-        self._by_block: dict[int, np.ndarray] = {}
-
-    def block_highest(self, term: int) -> np.ndarray:
-        """A term's highest impact in every block of documents."""
-        if term not in self._by_block:
-            span = slice(self.starts[term], self.starts[term + 1])
-            highest = np.zeros(self.blocks)
-            np.maximum.at(highest, self.documents[span] // BLOCK, self.impacts[span])
-            self._by_block[term] = highest
-        return self._by_block[term]
+        self.blocks = -(-len(self.ids) // BLOCK)
+        self._weight_of = np.zeros(len(self.terms))
+        # Lists that may be set aside are long, so that a table of them by document takes little more room than they do.
+        long = np.flatnonzero(self.sizes * LONG > len(self.ids))
+        self.column = np.full(len(self.terms), -1)
+        self.column[long] = np.arange(len(long))
+        self.table = np.zeros((self.blocks * BLOCK, len(long)), np.float32)
+        places = _places(self.starts[long], self.sizes[long])
+        self.table[self.documents[places], np.repeat(np.arange(len(long)), self.sizes[long])] = self.impacts[places]
+        self.bounds = self.table.reshape(self.blocks, BLOCK, len(long)).max(1)
 
     def _scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Every document's score from some posting lists."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        added = [self.impacts[s] * w for s, w in zip(spans, weights, strict=True)]
-        return np.bincount(np.concatenate([self.documents[s] for s in spans]), np.concatenate(added), len(self.lengths))
-
-    def top(self, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents with the k highest scores above zero, with ties of the last, and their scores."""
-        at = np.minimum(np.searchsorted(self.terms, query), max(len(self.terms) - 1, 0))
-        known = np.flatnonzero(self.terms[at] == query) if len(self.terms) else []
-        if not len(known):
-            return np.zeros(0, np.int64), np.zeros(0)
-        terms, weights = at[known], weights[known]
-        order = np.argsort(weights * self.highest[terms])
+        """Every document's score from some posting lists, a row for each block."""
+        sizes = self.sizes[terms]
+        places = _places(self.starts[terms], sizes)
+        return np.bincount(self.documents[places], self.impacts[places] * np.repeat(weights, sizes), self.blocks * BLOCK).astype(float, copy=False).reshape(-1, BLOCK)
+
+    def _full_scores(self, documents: np.ndarray, weight_of: np.ndarray) -> np.ndarray:
+        sizes = self.text_starts[documents + 1] - self.text_starts[documents]
+        places = _places(self.text_starts[documents], sizes)
+        return np.bincount(np.repeat(np.arange(len(documents)), sizes), self.text_impacts[places] * weight_of[self.text_terms[places]], len(documents))
+
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Documents that may be among the k best and reach the score ``least``, and their scores.
+
+        None that does is missing; ties of the last are included.
+        """
+        weight_of = self._weight_of
+        weight_of[terms] = weights
+        highest = weights * self.highest[terms]
+        order = np.argsort(np.where(self.column[terms] >= 0, highest / self.sizes[terms], np.inf), kind="stable")
         terms, weights = terms[order], weights[order]
-        reach = np.cumsum(weights * self.highest[terms])
-        first = max(0, len(terms) - 8)
+        reach = np.cumsum(highest[order])[: np.count_nonzero(self.column[terms] >= 0)]
+        aside = len(reach)
+        scores = self._scores(terms[aside:], weights[aside:])
         while True:
-            scores = self._scores(terms[first:], weights[first:])
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-            if not first or reach[first - 1] < least:
+            block_best = scores.max(1)
+            if self.blocks >= k:
+                least = max(least, np.partition(block_best, -k)[-k])
+            enough = int(np.searchsorted(reach, least * ASIDE))
+            if aside <= enough:
                 break
-            first = min(int(np.searchsorted(reach, least)), first // 2)
-        if first:
-            rest = sum(w * self.block_highest(t) for t, w in zip(terms[:first], weights[:first], strict=True))
-            open_ = np.flatnonzero((scores > 0) & (scores + rest[np.arange(len(scores)) // BLOCK] >= least * (1 - 1e-9)))
-            full = scores[open_]
-            for t, w in zip(terms[:first], weights[:first], strict=True):
-                own = self.documents[self.starts[t] : self.starts[t + 1]]
-                place = np.minimum(np.searchsorted(own, open_), len(own) - 1)
-                full += np.where(own[place] == open_, self.impacts[self.starts[t] + place] * w, 0.0)
-        else:
-            open_ = np.flatnonzero(scores > 0)
-            full = scores[open_]
-        if len(full) > k:
-            kept = full >= np.partition(full, -k)[-k]
-            open_, full = open_[kept], full[kept]
-        return open_, full
-
-
-def _search(k: int, mean_length: float):
-    def search(shards: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[list, list, list]] = []
-        asked = [(q, np.array(t, np.int64), np.array(w)) for q, t, w in zip(*(queries.column(c).to_pylist() for c in ("query_id", "terms", "weights")), strict=True)]
-        for row in shards.to_pylist() if asked else []:
-            shard = Shard(row, mean_length)
-            for query, terms, weights in asked:
-                found, scores = shard.top(terms, weights, k)
-                out.append(([query] * len(found), [row["ids"][i] for i in found], scores.tolist()))
-        columns = [[x for part in out for x in part[c]] for c in range(3)]
-        return pa.table({c: pa.array(v, t) for c, v, t in zip(("query_id", "doc_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
+            more = max(enough, aside - 8)
+            scores += self._scores(terms[more:aside], weights[more:aside])
+            aside = more
+        long = np.zeros(self.table.shape[1], np.float32)
+        long[self.column[terms[:aside]]] = weights[:aside]
+        rest = self.bounds @ long
+        some, at = np.nonzero((scores > 0) & (scores >= (least * NEARLY - rest)[:, None]))
+        documents = some * BLOCK + at
+        near = scores[some, at] + self.table[documents] @ long
+        if len(near) > k:
+            least = max(least, np.partition(near, -k)[-k] * NEARLY)
+        documents = documents[near >= least * NEARLY]
+        full = self._full_scores(documents, weight_of)
+        weight_of[terms] = 0.0
+        return documents, full
+
+
+def _search(k: int, total: int, mean_length: float):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["cell"] != cell:
+                    yield from (queries.found() for queries in held)
+                    cell, held = row["cell"], []
+                if row["found"] is not None:
+                    held.append(Queries(row, total, k))
+                elif held:
+                    shard = Shard(row, mean_length)
+                    for queries in held:
+                        queries.ask(shard)
+        yield from (queries.found() for queries in held)
 
     return search
 
@@ -156,25 +241,33 @@ def _search(k: int, mean_length: float):
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, doc_id, score): the k best of ``docs`` (doc_id, text) for each of ``queries`` (query_id, text).
 
-    Ids are integers.  Terms are runs of letters and digits, lower-cased in A-Z;
-    a term counts as often as the query repeats it.  Texts are read whole.
-    Equal scores rank by id.  Documents without a term of the query aren't
-    found, so a query can have fewer than k rows, and a null text finds nothing.
+    Ids are integers, and those of queries differ.  Terms are runs of letters and
+    digits, lower-cased in A-Z; a term counts as often as the query repeats it.
+    Texts are read whole.  Equal scores rank by id, null last.  Documents without a
+    term of the query aren't found, so a query can have fewer than k rows, and a
+    null text finds nothing.
     """
-    scratch = Scratch(docs.sparkSession)
-    shards = scratch.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_build_shards, _SHARD), "shards")
-    sizes = shards.select("shard", F.size("ids").alias("n"), "lengths").mapInArrow(_lengths, "shard long, n long, words long").agg(F.sum("n"), F.sum("words"), F.count("shard")).first()
-    total, words, _ = (x or 0 for x in sizes)
-    frequencies = shards.select("terms", "starts").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    terms = queries.select(F.col("query_id").cast("long").alias("query_id"), "text").mapInArrow(_query_terms, "query_id long, term long, times long")
-    rarity = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = terms.join(frequencies, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))).alias("terms"))
-    asked = scratch.save(asked.select("query_id", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")), "queries")
-    groups = asked.count() // QUERY_GROUP + 1
-    numbers = scratch.save(shards.select("shard"), "numbers")
-    asked = asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups))).crossJoin(F.broadcast(numbers))
-    index = shards.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    found = index.groupBy("shard", "group").cogroup(asked.groupBy("shard", "group")).applyInArrow(_search(k, words / max(total, 1) or 1.0), "query_id long, doc_id long, score double")
+    spark = docs.sparkSession
+    scratch = Scratch(spark)
+    shards = scratch.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_build_shards(SHARD_POSTINGS), _SHARD), "shards")
+    total, words = (x or 0 for x in shards.select(F.size("ids").alias("n"), "lengths").mapInArrow(_lengths, "n long, words long").agg(F.sum("n"), F.sum("words")).first())
+    asked = queries.select(F.col("query_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // QUERY_CHARS + 1
+    blocks = scratch.save(asked.repartition(parts).mapInArrow(_build_shards(4 * SHARD_POSTINGS), _SHARD), "queries")
+    count = lambda table: table.select("shard", "terms", "starts").mapInArrow(_frequencies, "shard long, term long, n long")
+    frequencies = count(shards).groupBy("term").agg(F.sum("n").alias("n"))
+    known = count(blocks).select("shard", "term").join(frequencies, "term").groupBy("shard").agg(F.collect_list(F.struct("term", "n")).alias("known"))
+    blocks = scratch.save(blocks.join(known, "shard").select(*blocks.columns, F.col("known.term").alias("found"), F.col("known.n").alias("n")), "blocks")
+    # A cell is a group of query blocks with a set of shards: each shard goes to every group, each block to every set.
+    groups = -(-parts // QUERY_BLOCKS)
+    sets = -(-2 * spark.sparkContext.defaultParallelism // groups)
+    part = F.shiftright("shard", 32)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    of_blocks = blocks.withColumn("set", every(sets)).withColumn("group", F.pmod(part, F.lit(groups)))
+    of_shards = shards.withColumn("group", every(groups)).withColumn("set", F.pmod(part + F.col("shard").bitwiseAND(0xFFFFFFFF), F.lit(sets)))
+    cells = of_blocks.unionByName(of_shards, allowMissingColumns=True).withColumn("cell", (F.col("group") * sets + F.col("set")).cast("int")).drop("group", "set")
+    cells = cells.repartitionById(groups * sets, F.col("cell")).sortWithinPartitions("cell", F.col("found").isNull(), "shard")
+    found = cells.mapInArrow(_search(k, total, words / max(total, 1) or 1.0), "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
@@ -182,4 +275,4 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [int(np.frombuffer(x, np.int32).sum()) for x in batch.column("lengths").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("n").cast(pa.int64()), pa.array(words, pa.int64())], names=["shard", "n", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("n").cast(pa.int64()), pa.array(words, pa.int64())], names=["n", "words"])
