@@ -53,6 +53,15 @@ def _term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text[first], terms[first], np.diff(np.append(first, len(text)))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array, compressed, with its size in front."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd"), kind)
+
+
 def _build_shards(most: int):
     """Index texts in shards that end once they have ``most`` postings."""
 
@@ -78,7 +87,7 @@ def _shard(shard: int, ids: list, held: list[tuple]) -> pa.RecordBatch:
     values, starts = np.unique(terms[order], return_index=True)
     columns = [np.bincount(text, counts, len(ids)).astype(np.int32), values, np.append(starts, len(terms)).astype(np.int32), text[order], counts[order]]
     return pa.RecordBatch.from_arrays(
-        [pa.array([shard]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+        [pa.array([shard]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([_packed(c)], pa.binary()) for c in columns)],
         names=["shard", "ids", "lengths", "terms", "starts", "documents", "counts"],
     )
 
@@ -87,7 +96,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shard, term, n): in how many texts of a shard a term occurs."""
     for batch in batches:
         for shard, terms, starts in zip(*(batch.column(c).to_pylist() for c in ("shard", "terms", "starts")), strict=True):
-            terms, n = np.frombuffer(terms, np.int64), np.diff(np.frombuffer(starts, np.int32)).astype(np.int64)
+            terms, n = _unpacked(terms, np.int64), np.diff(_unpacked(starts, np.int32)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), shard)), pa.array(terms), pa.array(n)], names=["shard", "term", "n"])
 
 
@@ -95,8 +104,8 @@ class _Postings:
     """The posting lists of a shard, and the same postings by text."""
 
     def __init__(self, row: dict):
-        self.lengths, self.starts, self.documents, self.counts = (np.frombuffer(row[c], np.int32) for c in ("lengths", "starts", "documents", "counts"))
-        self.terms, self.sizes = np.frombuffer(row["terms"], np.int64), np.diff(self.starts)
+        self.lengths, self.starts, self.documents, self.counts = (_unpacked(row[c], np.int32) for c in ("lengths", "starts", "documents", "counts"))
+        self.terms, self.sizes = _unpacked(row["terms"], np.int64), np.diff(self.starts)
         self.known = np.array([i is not None for i in row["ids"]], bool)
         self.ids = np.array([i or 0 for i in row["ids"]], np.int64)
         self.by_text = np.argsort(self.documents, kind="stable")
@@ -113,10 +122,11 @@ def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Queries(_Postings):
     """A block of queries, the rarity of their terms, and the k best documents that each has found."""
 
-    def __init__(self, row: dict, total: int, k: int):
+    def __init__(self, row: dict, found: np.ndarray, counts: np.ndarray, total: int, k: int):
+        """``found`` are the terms that occur in ``counts`` of the ``total`` documents."""
         super().__init__(row)
         n = np.zeros(len(self.terms))
-        n[np.searchsorted(self.terms, np.array(row["found"], np.int64))] = row["n"]
+        n[np.searchsorted(self.terms, found)] = counts
         self.rarity = np.where(n > 0, np.log(1 + (total - n + 0.5) / (n + 0.5)), 0.0)
         self.times = self.counts[self.by_text]
         self.k, self.best = k, {}
@@ -156,6 +166,7 @@ class Shard(_Postings):
 
     def __init__(self, row: dict, mean_length: float):
         super().__init__(row)
+        self.documents = self.documents.astype(np.intp)
         self.impacts = self.counts * (K1 + 1) / (self.counts + K1 * (1 - B + B * self.lengths[self.documents] / mean_length))
         self.text_impacts = self.impacts[self.by_text]
         self.highest = np.maximum.reduceat(self.impacts, self.starts[:-1]) if len(self.terms) else np.zeros(0)
@@ -223,16 +234,18 @@ def _search(k: int, total: int, mean_length: float):
         cell, held = None, []
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
+                row = batch.drop_columns(["found", "n"]).slice(i, 1).to_pylist()[0]
                 if row["cell"] != cell:
                     yield from (queries.found() for queries in held)
                     cell, held = row["cell"], []
-                if row["found"] is not None:
-                    held.append(Queries(row, total, k))
+                found, n = batch.column("found")[i].values, batch.column("n")[i].values
+                if found is not None:
+                    held.append(Queries(row, found.to_numpy(), n.to_numpy(), total, k))
                 elif held:
                     shard = Shard(row, mean_length)
                     for queries in held:
                         queries.ask(shard)
+                    del shard
         yield from (queries.found() for queries in held)
 
     return search
@@ -260,7 +273,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     blocks = scratch.save(blocks.join(known, "shard").select(*blocks.columns, F.col("known.term").alias("found"), F.col("known.n").alias("n")), "blocks")
     # A cell is a group of query blocks with a set of shards: each shard goes to every group, each block to every set.
     groups = -(-parts // QUERY_BLOCKS)
-    sets = -(-2 * spark.sparkContext.defaultParallelism // groups)
+    sets = -(-spark.sparkContext.defaultParallelism // groups)
     part = F.shiftright("shard", 32)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     of_blocks = blocks.withColumn("set", every(sets)).withColumn("group", F.pmod(part, F.lit(groups)))
@@ -274,5 +287,5 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
 def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [int(np.frombuffer(x, np.int32).sum()) for x in batch.column("lengths").to_pylist()]
+        words = [int(_unpacked(x, np.int32).sum()) for x in batch.column("lengths").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("n").cast(pa.int64()), pa.array(words, pa.int64())], names=["n", "words"])
