@@ -39,6 +39,8 @@ ASIDE = 0.5
 BLOCK = 64
 #: Characters of the queries in one block, about; blocks that a task holds.
 QUERY_CHARS, QUERY_BLOCKS = 1 << 26, 4
+#: Shards that a task reads, about, once there are more tasks than cores.
+TASK_SHARDS = 64
 
 _SHARD = "shard long, ids array<long>, lengths binary, terms binary, starts binary, documents binary, counts binary"
 
@@ -263,7 +265,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     spark = docs.sparkSession
     scratch = Scratch(spark)
     shards = scratch.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_build_shards(SHARD_POSTINGS), _SHARD), "shards")
-    total, words = (x or 0 for x in shards.select(F.size("ids").alias("n"), "lengths").mapInArrow(_lengths, "n long, words long").agg(F.sum("n"), F.sum("words")).first())
+    total, words, made = (x or 0 for x in shards.select(F.size("ids").alias("n"), "lengths").mapInArrow(_lengths, "n long, words long").agg(F.sum("n"), F.sum("words"), F.count("n")).first())
     asked = queries.select(F.col("query_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // QUERY_CHARS + 1
     blocks = scratch.save(asked.repartition(parts).mapInArrow(_build_shards(4 * SHARD_POSTINGS), _SHARD), "queries")
@@ -273,7 +275,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     blocks = scratch.save(blocks.join(known, "shard").select(*blocks.columns, F.col("known.term").alias("found"), F.col("known.n").alias("n")), "blocks")
     # A cell is a group of query blocks with a set of shards: each shard goes to every group, each block to every set.
     groups = -(-parts // QUERY_BLOCKS)
-    sets = -(-spark.sparkContext.defaultParallelism // groups)
+    sets = max(-(-spark.sparkContext.defaultParallelism // groups), -(-made // TASK_SHARDS))
     part = F.shiftright("shard", 32)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     of_blocks = blocks.withColumn("set", every(sets)).withColumn("group", F.pmod(part, F.lit(groups)))
