@@ -1,38 +1,48 @@
 """Document fingerprints: a Merkle tree over the sections and paragraphs of a text.
 
 A paragraph is a line, cut into pieces at sentence ends and at 64 characters; a
-section is eight paragraphs.  Pieces are hashed, paragraphs hash their pieces,
-sections their paragraphs, and the root the whole.  The fingerprint writes the
-tree as text: ``root;section section ...;piece piece/piece ...``, with a slash
-between paragraphs.  Equal roots mean equal texts; where roots differ, only
-differing sections need a look to find the edited paragraphs.
+section is eight paragraphs.  A section's digest is the SHA-256 of its
+paragraphs, and the root that of the sections' digests, so equal roots mean equal
+texts.  The fingerprint writes the tree as text:
+``root;section section ...;piece piece/piece ...``, with a slash between
+paragraphs, short hashes for pieces and the beginnings of the sections' digests.
+Where roots differ, only differing sections need a look to find the edited
+paragraphs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE = r"[^.!?]{1,64}[.!?]*|[.!?]+"
 SECTION = 8
+#: Hexadecimal digits of a section's digest that the fingerprint shows.
+SHOWN = 16
 
 
-def _digest(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, read whole; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
     piece = lambda p: F.hex(F.hash(p).bitwiseAND(F.lit(0xFFFFFFFF)))
-    paragraphs = F.transform(F.split(text, "\n"), lambda p: F.array_join(F.transform(F.regexp_extract_all(p, F.lit(PIECE), F.lit(0)), piece), " "))
-    tree = F.array(paragraphs)
-    return F.get(F.transform(tree, lambda found: F.concat_ws(";", F.sha2(text, 256), F.array_join(_sections(found), " "), F.array_join(found, "/"))), F.lit(0))
+    pieces = lambda p: F.array_join(F.transform(F.regexp_extract_all(p, F.lit(PIECE), F.lit(0)), piece), " ")
+
+    def tree(paragraphs: Column) -> Column:
+        leaves = F.array_join(F.transform(paragraphs, pieces), "/")
+        return _let(_sections(paragraphs), lambda sections: F.concat_ws(";", F.sha2(F.array_join(sections, " "), 256), F.array_join(F.transform(sections, lambda s: F.substring(s, 1, SHOWN)), " "), leaves))
+
+    return _let(F.split(F.coalesce(text, F.lit("")), "\n"), tree)
 
 
 def _sections(paragraphs: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION))
-    return F.transform(starts, lambda i: _digest(F.array_join(F.slice(paragraphs, i, SECTION), "/")))
+    return F.transform(starts, lambda i: F.sha2(F.array_join(F.slice(paragraphs, i, SECTION), "\n"), 256))
 
 
 def likeness(a: Column, b: Column) -> Column:
