@@ -26,11 +26,15 @@ from mercato.llm.tables import Scratch, columns_of, free_name, numbered, stored
 LEAST_CHARS = 20
 
 
-def _later_copies(suffixes: DataFrame) -> DataFrame:
-    """Suffixes that share their rank with others, and whether an earlier one does."""
+def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Suffixes that share their rank with others, and whether an earlier one does.
+
+    First places are written before they are looked up: only a join of plain
+    rows lets Spark deal the copies of a very common line to several tasks.
+    """
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line")
-    first = suffixes.groupBy("rank", "check").agg(F.min(place).alias("first"), F.count("row").alias("n")).where("n > 1")
-    return suffixes.join(first, ["rank", "check"]).withColumn("later", place != F.col("first")).drop("first", "n")
+    first = suffixes.groupBy("rank", "check").agg(F.min(place).alias("first"), F.count("row").alias("n")).where("n > 1").drop("n")
+    return suffixes.join(scratch.save(first, "first"), ["rank", "check"]).withColumn("later", place != F.col("first")).drop("first")
 
 
 def _shortest_runs(shared: DataFrame, least_chars: int) -> DataFrame:
@@ -65,7 +69,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         .select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .select("row", "doc_id", "line", F.xxhash64("text").alias("rank"), F.hash("text").alias("check"), F.length("text").alias("chars"))
     )
-    suffixes = scratch.save(_later_copies(scratch.save(lines, "lines")), "suffixes")
+    suffixes = scratch.save(_later_copies(scratch.save(lines, "lines"), scratch), "suffixes")
     found = suffixes.where(F.col("later") & (F.col("chars") >= least_chars)).select("row", "line")
     runs = scratch.save(_shortest_runs(suffixes, least_chars), "runs")
     length = 1
@@ -77,13 +81,13 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .join(start, ["row", "line"]).join(end, ["row", "end"])
             .select("row", "doc_id", "line", "lines", F.xxhash64("lines", "rank", "half.rank").alias("rank"), F.hash("lines", "check", "half.check").alias("check"))
         )
-        copies = _later_copies(scratch.save(whole, "whole")).where("later")
+        copies = _later_copies(scratch.save(whole, "whole"), scratch).where("later")
         found = found.union(copies.select("row", F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("line")))
         after = Window.partitionBy("row").orderBy("line").rangeBetween(length, length)
         pairs = suffixes.withColumn("half", F.first(F.struct("rank", "check")).over(after)).where("half is not null").select(
             "row", "doc_id", "line", F.xxhash64("rank", "half.rank").alias("rank"), F.hash("check", "half.check").alias("check")
         )
-        suffixes = scratch.save(_later_copies(pairs), "suffixes")
+        suffixes = scratch.save(_later_copies(scratch.save(pairs, "pairs"), scratch), "suffixes")
         length *= 2
     return found.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

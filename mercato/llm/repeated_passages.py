@@ -88,10 +88,11 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     source = numbered(stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")), scratch), "row")
     suffixes = scratch.save(source.mapInArrow(_suffixes, "row long, word int, key long"), "suffixes")
     shared = suffixes.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select("key")
-    places = suffixes.join(shared, "key").groupBy("row").agg(F.collect_list("word").alias("places"))
+    # Keys are written before they are looked up: only then can Spark deal the copies of a very common passage to several tasks.
+    places = suffixes.join(scratch.save(shared, "shared"), "key").groupBy("row").agg(F.collect_list("word").alias("places"))
     stretches = scratch.save(source.join(places, "row").select("doc_id", "row", "text", "places").mapInArrow(_stretches, kind), "stretches")
     first = stretches.groupBy("key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.max("row").alias("high"), F.min("row").alias("low")).where("low != high")
-    copies = stretches.join(first.select("key", "first"), "key").where("row != first.row")
+    copies = stretches.join(scratch.save(first.select("key", "first"), "first"), "key").where("row != first.row")
     run = F.col("word") - F.row_number().over(Window.partitionBy("row").orderBy("word"))
     runs = copies.select("doc_id", "row", "word", F.col("first.doc_id").alias("copy_of"), run.alias("run")).groupBy("doc_id", "row", "run")
     return runs.agg(F.min("word").alias("first_word"), (F.count("word") + LEAST - 1).cast("int").alias("words"), F.min_by("copy_of", "word").alias("copy_of")).drop("row", "run")
