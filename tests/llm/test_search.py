@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercato.llm import search
@@ -42,3 +44,14 @@ def test_search_equals_brute_force(spark, monkeypatch, postings):
     for r in top_documents(frame(texts, "doc_id"), frame(queries, "query_id"), 7).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((round(r.score, 6), r.doc_id))
     assert found == {q: f for q, f in best_by_brute_force(texts, queries, 7).items() if f}
+
+
+def test_held_queries_keep_little():
+    """A task holds many queries while it searches, so they keep no more than what a search reads."""
+    texts = [prose(i, 400) for i in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    text, terms, counts = search._term_counts(batch)
+    row = search._shard(0, list(range(50)), [(text.astype(np.int32), terms, counts.astype(np.int32))]).to_pylist()[0]
+    queries = search.Queries(row, np.zeros(0, np.int64), np.zeros(0, np.int64), 50, 10)
+    kept = sum(x.nbytes for x in vars(queries).values() if isinstance(x, np.ndarray))
+    assert kept <= 8 * len(terms) + 16 * len(queries.terms) + 21 * 51
