@@ -55,3 +55,20 @@ def test_held_queries_keep_little():
     queries = search.Queries(row, np.zeros(0, np.int64), np.zeros(0, np.int64), 50, 10)
     kept = sum(x.nbytes for x in vars(queries).values() if isinstance(x, np.ndarray))
     assert kept <= 8 * len(terms) + 16 * len(queries.terms) + 21 * 51
+
+
+def test_common_words_are_added_up_for_many_queries_at_once(monkeypatch):
+    """Posting lists of words that most texts have are never added up for a single query."""
+    draw = random.Random(4)
+    words = [f"word{i}" for i in range(12)]
+    texts = [" ".join(draw.choices(words, k=9)) for _ in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    text, terms, counts = search._term_counts(batch)
+    row = search._shard(0, list(range(300)), [(text.astype(np.int32), terms, counts.astype(np.int32))]).to_pylist()[0]
+    single, scores = [], search.Shard._scores
+    monkeypatch.setattr(search.Shard, "_scores", lambda self, terms, weights: single.append(len(terms)) or scores(self, terms, weights))
+    known = np.unique(terms)
+    queries = search.Queries(row, known, np.bincount(np.searchsorted(known, terms)), 300, 5)
+    queries.ask(search.Shard(row, 9.0))
+    assert single and not any(single)
+    assert queries.found().num_rows == 300 * 5
