@@ -1,15 +1,18 @@
 """The warehouse loaded from CSV exports; all rows are made up for the tests."""
 
 import csv
+import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mercato.plans import load, model
 from mercato.schemas import SOURCE_NAMES
 from mercato.sources.catalog import WarehouseTarget
+from mercato.sources.csv import MISSING_WORDS, ingest_csv
 from mercato.sources.tables import sources_from_frames
 from tests.compare import spark_rows
 from tests.fixtures import build, six_orders
@@ -62,3 +65,14 @@ def test_refused_load_returns_its_sales_and_replaces_nothing(spark, scratch):
     target = WarehouseTarget(f"{scratch}/wh", database=f"t_{uuid.uuid4().hex[:8]}")
     assert load.load_csv_warehouse(spark, scratch, target).count() == 5
     assert spark.table(target.table("fato_sales")).count() == 0
+
+
+def test_typed_tables_are_compressed_and_keep_every_id_in_order(spark, scratch):
+    src = six_orders(spark)
+    ids = ["0123456789abcdef" * 2, "c2", "F" * 32, "f" * 32, "é" * 16, "0" * 31]
+    people = build(spark, "customers", [(c, c[::-1], 1, "a", "SP") for c in ids])
+    exports(sources_from_frames({**{n: src.get(n) for n in SOURCE_NAMES}, "customers": people}), scratch, (1, 4))
+    ingest_csv(spark, scratch, f"{scratch}/typed", missing_words=MISSING_WORDS)
+    parts = [pq.ParquetFile(path) for path in sorted(glob.glob(f"{scratch}/typed/customers.parquet/*.parquet"))]
+    assert [c for part in parts for c in part.read().column("customer_id").to_pylist()] == ids
+    assert {part.metadata.row_group(0).column(0).compression for part in parts if part.metadata.num_row_groups} == {"ZSTD"}
