@@ -57,6 +57,18 @@ def test_held_queries_keep_little():
     assert kept <= 8 * len(terms) + 16 * len(queries.terms) + 21 * 51
 
 
+def test_shards_keep_little():
+    """Adding up lists and scoring texts in full take no more than 20 bytes a posting."""
+    draw, words = random.Random(5), prose(1, 300).split()
+    texts = [" ".join(draw.sample(words, 200)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    text, terms, counts = search._term_counts(batch)
+    row = search._shard(0, list(range(200)), [(text.astype(np.int32), terms, counts.astype(np.int32))]).to_pylist()[0]
+    shard = search.Shard(row, 200.0)
+    kept = sum(x.nbytes for name, x in vars(shard).items() if isinstance(x, np.ndarray) and name not in ("table", "bounds"))
+    assert kept <= 20 * len(terms) + 40 * len(shard.terms) + 24 * 201
+
+
 def test_common_words_are_added_up_for_many_queries_at_once(monkeypatch):
     """Posting lists of words that most texts have are never added up for a single query."""
     draw = random.Random(4)
